@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.operators import analysis, dimensions, facts, kpis, quality, rules, spine, staging
-from churnwise.sources import feeds
+from churnwise.plans import warehouse
+from churnwise.session import work_dir
+from churnwise.sources import export, feeds
 from churnwise.tables import load_raw, load_silver
 
 
@@ -201,12 +203,45 @@ def check_range(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def validate_feed_contract(spark: SparkSession, feed_dir: str) -> DataFrame:
-    raw = load_raw(spark, feed_dir)
-    out = None
-    for table, df in raw.items():
-        part = quality.validate_feed_contract(table, df)
-        out = part if out is None else out.unionByName(part)
-    return out
+    """Quarantine the feed rows breaking the key and length contract; clean rows are stored beside them."""
+    return warehouse.quarantine_feeds(spark, feed_dir, work_dir(spark, "quarantine"))
+
+
+def quality_report(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The 37 declared checks over silver, gold and marts, stored as a table and read back."""
+    report = warehouse.quality_report(spark, feed_dir)
+    store = warehouse.TableStore(spark, work_dir(spark, "quality"))
+    version = store.publish({"quality_report": report})
+    return store.read("quality_report", version)
+
+
+# Publishing
+
+
+def land_bronze(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return warehouse.land_bronze(spark, feed_dir, work_dir(spark, "bronze"))
+
+
+def build_silver(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return warehouse.build_silver(spark, feed_dir, work_dir(spark, "silver"))
+
+
+def build_star_schema(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return warehouse.build_star_schema(spark, feed_dir, work_dir(spark, "star"))
+
+
+def warehouse_build(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """The whole build with checks, skipping models downstream of a failed check."""
+    report, _ = warehouse.warehouse_build(spark, feed_dir, work_dir(spark, "warehouse"))
+    return report
+
+
+def publish_layers(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return warehouse.publish_layers(spark, feed_dir, work_dir(spark, "layers"))
+
+
+def export_feed_csv(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return export.export_feeds(spark, load_raw(spark, feed_dir), work_dir(spark, "csv"))
 
 
 # Rules
