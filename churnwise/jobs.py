@@ -9,8 +9,9 @@ they compose take and return DataFrames.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from churnwise.operators import analysis, dimensions, facts, kpis, quality, rules, spine, staging
+from churnwise.operators import analysis, approx, dimensions, facts, kpis, models, quality, rules, spine, staging
 from churnwise.plans import warehouse
 from churnwise.session import work_dir
 from churnwise.sources import export, feeds
@@ -345,3 +346,71 @@ def retention_offer_outcomes(spark: SparkSession, feed_dir: str) -> DataFrame:
 def signup_cohort_survival(spark: SparkSession, feed_dir: str) -> DataFrame:
     s = load_silver(spark, feed_dir)
     return analysis.signup_cohort_survival(s["customers"], spine.fct_customer_month(s))
+
+
+# Approximate aggregates
+
+
+def approx_usage_quantiles(spark: SparkSession, feed_dir: str) -> DataFrame:
+    s = load_silver(spark, feed_dir)
+    return approx.approx_usage_quantiles(s["network_usage"], s["customers"])
+
+
+def approx_distinct_subscribers(spark: SparkSession, feed_dir: str) -> DataFrame:
+    s = load_silver(spark, feed_dir)
+    return approx.approx_distinct_subscribers(s["network_usage"], s["customers"])
+
+
+# Churn models
+
+
+def _trained(spark: SparkSession, feed_dir: str):
+    spine_df = _spine(spark, feed_dir).checkpoint()
+    trained = models.train_models(spine_df)
+    models.save_models(trained, work_dir(spark, "models"))
+    return spine_df, trained
+
+
+def churn_model_train(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Train both classifiers on the labelled spine, store them, report test-month ROC area."""
+    spine_df, trained = _trained(spark, feed_dir)
+    return models.training_report(trained, spine_df)
+
+
+def churn_model_score(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every spine row scored by each model, written partitioned by month and read back."""
+    spine_df, trained = _trained(spark, feed_dir)
+    scores = models.score(spine_df, trained.models).drop("label")
+    store = warehouse.TableStore(spark, work_dir(spark, "scores"))
+    version = store.publish({"churn_scores": scores}, partition_by={"churn_scores": ["month_key"]})
+    return store.read("churn_scores", version).select("customer_id", "month_key", "model_name", "churn_probability")
+
+
+def churn_model_evaluation(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Train and test metrics per model, stored as a table and read back."""
+    spine_df, trained = _trained(spark, feed_dir)
+    report = models.evaluation_report(models.score(spine_df, trained.models))
+    store = warehouse.TableStore(spark, work_dir(spark, "evaluation"))
+    version = store.publish({"churn_model_evaluation": report})
+    return store.read("churn_model_evaluation", version)
+
+
+def churn_model_explanations(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Global importances of both tree models and per-row term attributions of the rule-based hazard."""
+    s = load_silver(spark, feed_dir)
+    spine_df = spine.fct_customer_month(s).checkpoint()
+    trained = models.train_models(spine_df)
+    cols = ["model_name", "scope", "customer_id", "month_key", "feature", "attribution"]
+    glob = models.global_importances(trained.models, spark).select(
+        "model_name",
+        F.lit("global").alias("scope"),
+        F.lit(None).cast("string").alias("customer_id"),
+        F.lit(None).cast("date").alias("month_key"),
+        "feature",
+        F.col("importance").alias("attribution"),
+    )
+    rows = rules.hazard_attributions(rules.risk_features(spine.positioned_spine(s))).select(
+        F.lit("churn_hazard").alias("model_name"), F.lit("row").alias("scope"), "customer_id", "month_key",
+        "feature", "attribution",
+    )
+    return glob.select(*cols).unionByName(rows.select(*cols))

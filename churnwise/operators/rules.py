@@ -348,3 +348,36 @@ def base_summary(raw: dict[str, DataFrame]) -> DataFrame:
             "overall_churn_rate"
         ),
     )
+
+
+# Named hazard terms, in formula order, for per-row attributions.
+HAZARD_TERMS = [
+    "contract_ending_flag",
+    "tickets_recent",
+    "declining",
+    "late_recent",
+    "price_sensitivity",
+    "tenure_months",
+]
+
+
+def hazard_attributions(features: DataFrame) -> DataFrame:
+    """Per spine row, each rule term's additive contribution to the unclipped hazard.
+
+    Long format: (customer_id, month_key, feature, attribution); the
+    contributions plus the base rate give the raw hazard before the shield
+    and the clip.
+    """
+    fee = F.col("monthly_fee_php").cast("double")
+    terms = {
+        "contract_ending_flag": F.lit(W_CONTRACT_ENDING) * F.col("contract_ending_flag").cast("double"),
+        "tickets_recent": F.lit(W_TICKETS) * clip(F.col("tickets_recent"), 0.0, 4.0),
+        "declining": F.lit(W_DECLINING) * F.col("declining").cast("double"),
+        "late_recent": F.lit(W_LATE) * clip(F.col("late_recent"), 0.0, 3.0),
+        "price_sensitivity": F.lit(W_PRICE) * F.col("price_sensitivity") * (fee / F.lit(TOP_FEE)),
+        "tenure_months": -(F.lit(W_TENURE) * clip(F.col("tenure_months").cast("double"), 0.0, 36.0) / F.lit(12.0)),
+    }
+    wide = features.select(
+        "customer_id", "month_key", *[F.coalesce(terms[t], F.lit(0.0)).alias(t) for t in HAZARD_TERMS]
+    )
+    return wide.unpivot(["customer_id", "month_key"], HAZARD_TERMS, "feature", "attribution")
