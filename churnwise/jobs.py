@@ -414,3 +414,25 @@ def churn_model_explanations(spark: SparkSession, feed_dir: str) -> DataFrame:
         "feature", "attribution",
     )
     return glob.select(*cols).unionByName(rows.select(*cols))
+
+
+# Streams
+
+
+def stream_land_usage(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Land the usage feed files of ``feed_dir`` incrementally, dropping re-sent rows."""
+    from churnwise.streaming.usage_landing import land_usage
+
+    root = work_dir(spark, "usage-stream")
+    return land_usage(
+        spark, feed_dir, f"{root}/bronze", f"{root}/checkpoints", path_glob="network_usage.parquet"
+    )
+
+
+def stream_regional_kpis(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Regional KPIs refreshed per micro-batch as the activity feeds of ``feed_dir`` stream in."""
+    from churnwise.streaming.regional_kpis import ACTIVITY_MONTH, run_regional_kpis
+
+    s = load_silver(spark, feed_dir)
+    sources = {feed: (feed_dir, f"{feed}.parquet") for feed in ACTIVITY_MONTH}
+    return run_regional_kpis(spark, sources, s["customers"], s["plans"], work_dir(spark, "kpi-stream"))
