@@ -10,10 +10,12 @@ window over a whole customer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwise.functions.columns import clip, flag, group_key, month_diff, month_start
+from churnwise.functions.columns import clip, flag, group_key, long_div, month_diff, month_start
 from churnwise.functions.joins import broadcast_if_small
 from churnwise.functions.sequence import POS, date_order_key, decayed_sums, with_position
 from churnwise.operators.spine import FIRST_GB, GROUP, ensure_positioned
@@ -259,16 +261,54 @@ def churn_hazard(spine: DataFrame, price_sensitivity: DataFrame | None = None) -
     return risk_features(spine, price_sensitivity).select("customer_id", "month_key", "hazard", "hazard_after_offer")
 
 
+HASH_SPACE = 2**40
+HASH_RANGES = 4096
+
+
+def _hash_order_prefix(groups: DataFrame, weight: str) -> DataFrame:
+    """Adds ``_cum``: the running sum of ``weight`` over groups in key-hash order, own group included.
+
+    Groups are cut into fixed hash ranges; a running sum inside each range
+    plus the totals of the earlier ranges (at most ``HASH_RANGES`` rows,
+    broadcast) gives the prefix without ordering all groups in one task.
+    """
+    g = groups.withColumn("_range", long_div(F.col("_u"), F.lit(HASH_SPACE // HASH_RANGES)))
+    totals = g.groupBy("_range").agg(F.sum(weight).alias("_rt"))
+    offsets = totals.select(
+        "_range",
+        F.coalesce(
+            F.sum("_rt").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_off"),
+    )
+    within = Window.partitionBy("_range").orderBy("_u", "_key").rowsBetween(Window.unboundedPreceding, 0)
+    return g.join(F.broadcast(offsets), "_range").withColumn("_cum", F.col("_off") + F.sum(weight).over(within))
+
+
 def retention_targets(scored: DataFrame, threshold: float = 0.07, share: float = 0.40) -> DataFrame:
     """A repeatable ``share`` of the rows with hazard above ``threshold``, named with their campaign.
 
-    Selection hashes (customer_id, month_key) only, so reruns and any
-    partitioning choose the same rows, and rows repeating a customer-month
-    are chosen together.
+    Rows are chosen by (customer_id, month_key) only, never by hazard or row
+    order, so reruns and any partitioning choose the same rows, and all rows
+    of a customer-month are chosen together. Customer-months are taken in
+    the order of a hash of their key until the chosen rows reach the share;
+    single-row customer-months later in that order then fill the remainder,
+    so a fleet account's large customer-months cannot push the count far
+    from the share.
     """
-    scale = 1_000_000
-    bucket = F.pmod(F.xxhash64(F.col("customer_id"), F.col("month_key")), F.lit(scale))
-    return scored.where((F.col("hazard") > threshold) & (bucket < int(round(share * scale)))).select(
+    eligible = scored.where(F.col("hazard") > threshold).withColumn(
+        "_key", F.concat_ws("|", group_key("customer_id"), group_key("month_key"))
+    )
+    groups = eligible.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_u", F.pmod(F.xxhash64("_key"), F.lit(HASH_SPACE))
+    )
+    total = groups.agg(F.sum("_n")).first()[0] or 0
+    target = int(math.floor(share * total + 0.5))
+    first = _hash_order_prefix(groups, "_n").withColumn("_first", F.col("_cum") <= target)
+    taken = first.where("_first").agg(F.max("_cum")).first()[0] or 0
+    singles = _hash_order_prefix(first.where(~F.col("_first") & (F.col("_n") == 1)).drop("_range", "_off", "_cum"), "_n")
+    fill = singles.where(F.col("_cum") <= target - taken).select("_key")
+    chosen = first.where("_first").select("_key").unionByName(fill)
+    return eligible.join(chosen, "_key", "left_semi").select(
         "customer_id",
         "month_key",
         "hazard",

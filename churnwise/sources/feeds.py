@@ -56,6 +56,8 @@ def read_feed(spark: SparkSession, feed_dir: str, table: str, fmt: str = "parque
                 .option("enforceSchema", False)
                 .option("multiLine", True)
                 .option("escape", '"')
+                .option("ignoreLeadingWhiteSpace", False)
+                .option("ignoreTrailingWhiteSpace", False)
                 .csv(path)
             )
         except Exception as exc:
