@@ -122,6 +122,54 @@ def shifted_values(positioned: DataFrame, key: str, spec: dict[str, Sequence[int
     return exploded.groupBy(key, F.col("_t").alias(POS)).agg(*aggs)
 
 
+def with_neighbours(
+    positioned: DataFrame, key: str, spec: dict[str, Sequence[int]], block: int = 1024
+) -> DataFrame:
+    """Add the values of columns at positions ``_pos - k``, for the offsets ``k`` given per column.
+
+    Rows are windowed in blocks of ``block`` consecutive positions of a key.
+    Each block also receives copies of the last rows of the block before
+    (as many as the largest look-back) and the first rows of the block after
+    (as many as the largest look-ahead), so ``lag`` and ``lead`` inside a
+    block see every neighbour they need. No window partition holds more
+    than ``block`` plus a few rows, however many rows the key has. Added
+    columns are named by :func:`shifted_name`; a missing neighbour gives NULL.
+    """
+    back = max([k for ks in spec.values() for k in ks if k > 0], default=0)
+    ahead = max([-k for ks in spec.values() for k in ks if k < 0], default=0)
+    if back >= block or ahead >= block:
+        raise ValueError("offsets must be smaller than the block")
+    blk = long_div(F.col(POS), F.lit(block))
+    within = F.col(POS) - blk * block
+    rows = positioned.withColumn("_blk", blk).withColumn("_ctx", F.lit(False))
+    parts = [rows]
+    if back:
+        parts.append(
+            rows.where(within >= block - back).withColumn("_blk", F.col("_blk") + 1).withColumn("_ctx", F.lit(True))
+        )
+    if ahead:
+        parts.append(
+            rows.where((within < ahead) & (F.col("_blk") > 0))
+            .withColumn("_blk", F.col("_blk") - 1)
+            .withColumn("_ctx", F.lit(True))
+        )
+    allrows = parts[0]
+    for extra in parts[1:]:
+        allrows = allrows.unionByName(extra)
+    w = Window.partitionBy(key, "_blk").orderBy(POS)
+
+    def at(c: str, k: int) -> Column:
+        return F.lag(F.col(c), k).over(w) if k > 0 else F.lead(F.col(c), -k).over(w)
+
+    # The row k places away in the block is the neighbour only if it sits exactly k positions away.
+    checked = [
+        F.when(at(POS, k) == F.col(POS) - k, at(c, k)).alias(shifted_name(c, k))
+        for c, ks in spec.items()
+        for k in ks
+    ]
+    return allrows.select("*", *checked).where(~F.col("_ctx")).drop("_blk", "_ctx")
+
+
 def shifted_name(column: str, k: int) -> str:
     return f"{column}__{_suffix(k)}"
 

@@ -166,13 +166,19 @@ def gross_adds(spark: SparkSession, feed_dir: str) -> DataFrame:
     return kpis.gross_adds(stg_customers(spark, feed_dir))
 
 
+def _spine_rows(silver) -> DataFrame:
+    # The spine's rows and base columns without its window columns: the marts,
+    # grain check and cohorts read only base columns, so they skip the ordering.
+    return spine.customer_month_base(silver)
+
+
 def kpi_executive_monthly(spark: SparkSession, feed_dir: str) -> DataFrame:
     s = load_silver(spark, feed_dir)
-    return kpis.kpi_executive_monthly(spine.fct_customer_month(s), s["customers"])
+    return kpis.kpi_executive_monthly(_spine_rows(s), s["customers"])
 
 
 def kpi_regional_monthly(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return kpis.kpi_regional_monthly(_spine(spark, feed_dir))
+    return kpis.kpi_regional_monthly(_spine_rows(load_silver(spark, feed_dir)))
 
 
 # Data checks
@@ -196,7 +202,7 @@ def check_relationship(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def check_grain(spark: SparkSession, feed_dir: str) -> DataFrame:
     s = load_silver(spark, feed_dir)
-    return quality.grain_report(s["billing"], s["network_usage"], spine.fct_customer_month(s))
+    return quality.grain_report(s["billing"], s["network_usage"], _spine_rows(s))
 
 
 def check_range(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -345,7 +351,7 @@ def retention_offer_outcomes(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def signup_cohort_survival(spark: SparkSession, feed_dir: str) -> DataFrame:
     s = load_silver(spark, feed_dir)
-    return analysis.signup_cohort_survival(s["customers"], spine.fct_customer_month(s))
+    return analysis.signup_cohort_survival(s["customers"], _spine_rows(s))
 
 
 # Approximate aggregates

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from churnwise.functions.columns import exact_mean, flag, group_key, month_diff
 from churnwise.functions.joins import broadcast_if_small
-from churnwise.functions.sequence import POS, date_order_key, shifted_name, shifted_values, with_position
+from churnwise.functions.sequence import POS, date_order_key, shifted_name, with_neighbours, with_position
+from churnwise.session import materialize
 
 GROUP = "_gk"
 
@@ -225,33 +226,37 @@ def position_rows(rows: DataFrame, tiebreak: list[str] | None = None) -> DataFra
     )
 
 
+# Offsets of the earlier (positive) and later (negative) rows each column is read from.
+NEIGHBOURS = {
+    "data_used_gb": [1, 2, 3],
+    "tickets_opened": [1, 2],
+    "is_payment_issue": [1, 2],
+    "retention_accepted": [1, 2],
+    "churned_this_month": [-1],
+}
+
+
 def add_window_features(positioned: DataFrame) -> DataFrame:
     """Rolling features and the next-row label over positioned customer-month rows.
 
-    Adds the five window columns of the spine and, for the risk rules, the
-    retention acceptances of the two previous rows.
+    Neighbours are read with ``lag`` and ``lead`` inside bounded blocks of
+    positions (:func:`churnwise.functions.sequence.with_neighbours`), so the
+    window is balanced however many rows one customer has. Adds the five window columns of the spine and, for
+    the risk rules, ``_shielded`` (an accepted offer in the two previous rows).
     """
-    lags = shifted_values(
-        positioned,
-        GROUP,
-        {
-            "data_used_gb": [1, 2, 3],
-            "tickets_opened": [1, 2],
-            "is_payment_issue": [1, 2],
-            "retention_accepted": [1, 2],
-            "churned_this_month": [-1],
-        },
-    )
-    j = positioned.join(lags, [GROUP, POS], "left")
-    gb_prev = [F.col(shifted_name("data_used_gb", k)) for k in (1, 2, 3)]
+    cols = [c for c in positioned.columns if c not in (GROUP, POS)]
+    j = with_neighbours(positioned, GROUP, NEIGHBOURS)
+    gb_prev = [F.col(shifted_name("data_used_gb", x)) for x in (1, 2, 3)]
     n_prev = sum((c.isNotNull().cast("int") for c in gb_prev), F.lit(0))
     s_prev = sum((F.coalesce(c, F.lit(0)) for c in gb_prev), F.lit(0))
     avg = F.when(n_prev > 0, s_prev.cast("double") / n_prev)
-    pay = [F.col("is_payment_issue")] + [F.col(shifted_name("is_payment_issue", k)) for k in (1, 2)]
-    tickets = [F.col("tickets_opened")] + [F.col(shifted_name("tickets_opened", k)) for k in (1, 2)]
-    ra = [F.col(shifted_name("retention_accepted", k)) for k in (1, 2)]
+    pay = [F.col("is_payment_issue")] + [F.col(shifted_name("is_payment_issue", x)) for x in (1, 2)]
+    tickets = [F.col("tickets_opened")] + [F.col(shifted_name("tickets_opened", x)) for x in (1, 2)]
+    ra = [F.col(shifted_name("retention_accepted", x)) for x in (1, 2)]
     return j.select(
-        *positioned.columns,
+        GROUP,
+        POS,
+        *cols,
         avg.alias("data_used_gb_prev3_avg"),
         sum((F.coalesce(c, F.lit(0)).cast("long") for c in tickets), F.lit(0).cast("long")).alias("tickets_last3"),
         F.when(
@@ -272,7 +277,7 @@ def add_window_features(positioned: DataFrame) -> DataFrame:
 
 def positioned_spine(silver: dict[str, DataFrame]) -> DataFrame:
     """The spine with hidden ordering columns (``_gk``, ``_pos``) used by the risk rules."""
-    base = customer_month_base(silver, keep_row_ids=True)
+    base = materialize(customer_month_base(silver, keep_row_ids=True))
     return add_window_features(position_rows(base, ROW_IDS)).drop(*ROW_IDS)
 
 

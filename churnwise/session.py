@@ -71,3 +71,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/churnwise-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once to the session's shared checkpoint folder and read it from there.
+
+    Used where a large intermediate feeds several branches of a plan: it is
+    computed once, and a lost executor recovers it from the checkpoint
+    instead of recomputing its whole lineage.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
