@@ -181,6 +181,16 @@ def kpi_regional_monthly(spark: SparkSession, feed_dir: str) -> DataFrame:
     return kpis.kpi_regional_monthly(_spine_rows(load_silver(spark, feed_dir)))
 
 
+def kpi_plan_monthly(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Monthly KPIs per current plan over the spine rows."""
+    return kpis.kpi_plan_monthly(_spine_rows(load_silver(spark, feed_dir)))
+
+
+def support_resolution_monthly(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Monthly ticket volume, open tickets, resolution time and satisfaction per category and priority."""
+    return kpis.support_resolution_monthly(stg_support_tickets(spark, feed_dir))
+
+
 # Data checks
 
 

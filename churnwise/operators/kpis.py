@@ -109,3 +109,41 @@ def revenue_at_risk_by_region(scored: DataFrame, prob: str = "hazard") -> DataFr
         (F.col("revenue_lost_to_churn_php") * 12).cast("decimal(22,2)").alias("annualized_revenue_at_risk_php"),
         "scored_revenue_at_risk_php",
     )
+
+
+def kpi_plan_monthly(spine: DataFrame) -> DataFrame:
+    """Per (month, current plan) of the spine: active base, churners, churn rate, billed revenue, ARPU and lost fees.
+
+    A NULL plan (unknown subscriber) is its own group. Ratios are rounded half up from the exact quotient.
+    """
+    churned = F.col("churned_this_month") == 1
+    m = spine.groupBy("month_key", "plan_id").agg(
+        F.count(F.lit(1)).alias("active_customers"),
+        F.sum("churned_this_month").cast("long").alias("churned_customers"),
+        F.sum("total_amount_php").cast("decimal(20,2)").alias("billed_revenue_php"),
+        F.sum(F.when(churned, F.col("monthly_fee_php"))).cast("decimal(20,2)").alias("revenue_lost_to_churn_php"),
+    )
+    active = F.col("active_customers")
+    return m.select(
+        "month_key",
+        "plan_id",
+        "active_customers",
+        "churned_customers",
+        rounded_ratio("churned_customers", active, 4).alias("churn_rate"),
+        "billed_revenue_php",
+        rounded_ratio("billed_revenue_php", active, 2, num_scale=2).alias("arpu_php"),
+        "revenue_lost_to_churn_php",
+    )
+
+
+def support_resolution_monthly(tickets: DataFrame) -> DataFrame:
+    """Per (opened month, category, priority as given): tickets, still-open tickets, mean resolution days and CSAT.
+
+    Means are exact over non-NULL values (negative resolution times included as recorded).
+    """
+    return tickets.groupBy("opened_month", "category", "priority").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.count_if(F.col("resolved_date").isNull()).alias("open_tickets"),
+        exact_mean("resolution_days").alias("avg_resolution_days"),
+        exact_mean("csat_score").alias("avg_csat"),
+    )
