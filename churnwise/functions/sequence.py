@@ -8,9 +8,11 @@ customer-month features are computed here without ever gathering a group:
   counted per (group, order value, salt bucket); a running sum over those
   counts (a bounded number per group) gives each bucket its offset, and rows
   are numbered inside their bucket.
-* :func:`shifted_values` fetches the values of the rows ``k`` positions
-  earlier or later with one shuffle-aggregate keyed on (group, position), a
-  key that is unique per row, so no task sees more than its share.
+* :func:`with_neighbours` reads the values of the rows ``k`` positions
+  earlier or later with ``lag``/``lead`` inside blocks of positions that
+  also hold copies of the neighbouring blocks' boundary rows;
+  :func:`shifted_values` does the same with one shuffle-aggregate keyed on
+  (group, position). Either way no task sees more than its share.
 * :func:`decayed_sums` evaluates ``v_i = rate * v_{i-1} + x_i`` in blocks of
   positions: a bounded window inside each block, block-end values, and a
   carry from the few blocks that still matter in double precision.

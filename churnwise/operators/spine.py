@@ -10,7 +10,8 @@ The windows are not evaluated with ``Window.partitionBy(customer)``: a fleet
 account can own a large share of all rows, and that window would put all of
 them in one task. Rows are numbered with
 :func:`churnwise.functions.sequence.with_position`, and the previous and
-next rows are fetched by equi-joins on (customer, position).
+next rows are read inside bounded blocks of positions
+(:func:`churnwise.functions.sequence.with_neighbours`).
 """
 
 from __future__ import annotations

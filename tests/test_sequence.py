@@ -12,7 +12,15 @@ import random
 from pyspark.sql import functions as F
 
 from churnwise.functions.columns import group_key
-from churnwise.functions.sequence import POS, date_order_key, decayed_sums, shifted_name, shifted_values, with_position
+from churnwise.functions.sequence import (
+    POS,
+    date_order_key,
+    decayed_sums,
+    shifted_name,
+    shifted_values,
+    with_neighbours,
+    with_position,
+)
 
 
 def _rows(n_long: int = 4000):
@@ -93,3 +101,15 @@ def test_decayed_sums_match_recursion(spark):
             b = 0.5 * b + (r["t"] or 0)
             for got, want in ((r["a"], a), (r["b"], b)):
                 assert abs(got - want) <= 1e-9 * abs(want) or (want < 1e-290 and abs(got - want) < 1e-290)
+
+
+def test_block_windows_match_neighbours(spark):
+    p = _positioned(spark)
+    rows = with_neighbours(p, "_gk", {"t": [1, 3], "x": [-1, -2]}, block=16).collect()
+    assert len(rows) == len(_rows())
+    for g in _groups(rows).values():
+        for i, r in enumerate(g):
+            for col, k in (("t", 1), ("t", 3), ("x", -1), ("x", -2)):
+                j = i - k
+                want = g[j][col] if 0 <= j < len(g) else None
+                assert r[shifted_name(col, k)] == want
