@@ -156,7 +156,12 @@ def fct_customer_month(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def training_set(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return spine.training_set(_spine(spark, feed_dir))
+    """The labelled spine rows, written as a feature table partitioned by month and read back."""
+    store = warehouse.TableStore(spark, work_dir(spark, "training-set"))
+    version = store.publish(
+        {"training_set": spine.training_set(_spine(spark, feed_dir))}, partition_by={"training_set": ["month_key"]}
+    )
+    return store.read("training_set", version).select(*spine.SPINE_COLUMNS)
 
 
 # KPI marts

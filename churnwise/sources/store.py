@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+# Hash buckets within one partition value when laying out a partitioned table.
+PARTITION_BUCKETS = 1024
+
+
 class TableStore:
     """Tables under ``root``, published together as numbered versions."""
 
@@ -32,9 +36,16 @@ class TableStore:
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         partition_by = partition_by or {}
         for name, df in tables.items():
+            cols = partition_by.get(name)
+            if cols:
+                # Range-partition on the partition columns plus a hash bucket: each task
+                # writes few partition folders, and a large partition value is still
+                # split across many tasks.
+                bucket = F.pmod(F.xxhash64(*df.columns), F.lit(PARTITION_BUCKETS)).alias("_bucket")
+                df = df.repartitionByRange(*cols, bucket).sortWithinPartitions(*cols)
             writer = df.write.mode("errorifexists")
-            if partition_by.get(name):
-                writer = writer.partitionBy(*partition_by[name])
+            if cols:
+                writer = writer.partitionBy(*cols)
             writer.parquet(self._table_path(version, name))
         record = self.spark.createDataFrame(
             [(version, sorted(tables))], "version string, tables array<string>"

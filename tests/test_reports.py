@@ -42,7 +42,7 @@ def _brute_metrics(scores, labels):
 
 def test_binary_metrics_equal_brute_force(spark):
     rnd = random.Random(3)
-    # Scores with many ties (rounded) and both extremes.
+    # Made-up scores and labels for the test, with many ties (rounded) and both extremes.
     scores = [round(rnd.random(), 2) for _ in range(400)] + [0.0, 1.0, 0.5, 0.5]
     labels = [int(rnd.random() < s) for s in scores[:-4]] + [0, 1, 1, 0]
     df = spark.createDataFrame(list(zip(scores, labels)), "p double, y int")

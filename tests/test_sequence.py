@@ -24,6 +24,7 @@ from churnwise.functions.sequence import (
 
 
 def _rows(n_long: int = 4000):
+    # Made-up rows for the test: (group, month, row id, payment flag, tickets).
     rnd = random.Random(7)
     rows = []
     # A long group (like a fleet account), spread over 24 months with many rows per month.
