@@ -66,9 +66,19 @@ def with_position(
     for name, cond in count_before.items():
         rows = rows.withColumn(f"_i_{name}", F.when(cond, 1).otherwise(0).cast("long"))
 
-    first_aggs = [F.min_by(F.col(c), F.struct(*tie)).alias(f"_bf_{c}") for c in first_of]
+    # Rows are numbered inside their (key, order value, salt) bucket; the bucket sizes
+    # and first values are then read off the numbered rows, which are already
+    # partitioned by the bucket, so the input is consumed and shuffled once.
+    wb = Window.partitionBy(key, "_o", "_s").orderBy(*tie)
+    numbered = rows.withColumn("_r", F.row_number().over(wb))
+    for name in count_before:
+        numbered = numbered.withColumn(
+            f"_wb_{name}",
+            F.coalesce(F.sum(f"_i_{name}").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        )
+    first_aggs = [F.min_by(F.col(c), F.col("_r")).alias(f"_bf_{c}") for c in first_of]
     cnt_aggs = [F.sum(f"_i_{name}").alias(f"_bc_{name}") for name in count_before]
-    stats = rows.groupBy(key, "_o", "_s").agg(F.count(F.lit(1)).alias("_n"), *first_aggs, *cnt_aggs)
+    stats = numbered.groupBy(key, "_o", "_s").agg(F.max("_r").alias("_n"), *first_aggs, *cnt_aggs)
     w = Window.partitionBy(key).orderBy("_o", "_s")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.select(
@@ -82,13 +92,6 @@ def with_position(
         ],
         *[F.coalesce(F.sum(f"_bc_{name}").over(before), F.lit(0)).alias(f"_ob_{name}") for name in count_before],
     )
-    wb = Window.partitionBy(key, "_o", "_s").orderBy(*tie)
-    numbered = rows.withColumn("_r", F.row_number().over(wb))
-    for name in count_before:
-        numbered = numbered.withColumn(
-            f"_wb_{name}",
-            F.coalesce(F.sum(f"_i_{name}").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-        )
     out = numbered.join(offsets, [key, "_o", "_s"], "inner")
     out = out.withColumn(POS, (F.col("_start") + F.col("_r") - 1).cast("long"))
     for name in count_before:

@@ -19,7 +19,6 @@ from churnwise.functions.columns import clip, flag, group_key, long_div, month_d
 from churnwise.functions.joins import broadcast_if_small
 from churnwise.functions.sequence import POS, date_order_key, decayed_sums, with_position
 from churnwise.operators.spine import FIRST_GB, GROUP, ensure_positioned
-from churnwise.session import materialize
 
 # Rule weights of the monthly churn hazard.
 BASE_HAZARD = 0.010
@@ -173,9 +172,10 @@ def with_decayed_signals(spine: DataFrame) -> DataFrame:
     ``tickets_recent = 0.5 * previous + tickets_opened`` along each customer's
     rows, starting from 0, NULL inputs as 0.
     """
-    # The positioned spine feeds the decay windows, the block carries and the
-    # final join; it is written once instead of being recomputed per branch.
-    p = materialize(ensure_positioned(spine))
+    # The decay branch reads only the key, position and two inputs of the
+    # positioned spine, so Spark prunes it to those columns; recomputing that
+    # narrow branch costs less than writing the whole spine once.
+    p = ensure_positioned(spine)
     d = decayed_sums(
         p,
         GROUP,

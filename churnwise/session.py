@@ -19,6 +19,7 @@ DEFAULT_CONF: dict[str, str] = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Streaming state (the usage ids already landed) lives in RocksDB, off-heap and on local disk,
     # so it can grow with the feed without filling executor memory.
     "spark.sql.streaming.stateStore.providerClass": (
