@@ -417,9 +417,15 @@ def churn_model_evaluation(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def churn_model_explanations(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Global importances of both tree models and per-row term attributions of the rule-based hazard."""
+    """Attributions explaining the churn scores.
+
+    Global impurity importances of both tree models; per-row occlusion
+    attributions of each tree model's five most important features; and
+    per-row additive term attributions of the rule-based hazard.
+    """
     s = load_silver(spark, feed_dir)
-    spine_df = spine.fct_customer_month(s).checkpoint()
+    positioned = spine.positioned_spine(s)
+    spine_df = positioned.select(*spine.SPINE_COLUMNS)
     trained = models.train_models(spine_df)
     cols = ["model_name", "scope", "customer_id", "month_key", "feature", "attribution"]
     glob = models.global_importances(trained.models, spark).select(
@@ -430,11 +436,14 @@ def churn_model_explanations(spark: SparkSession, feed_dir: str) -> DataFrame:
         "feature",
         F.col("importance").alias("attribution"),
     )
-    rows = rules.hazard_attributions(rules.risk_features(spine.positioned_spine(s))).select(
+    occluded = models.occlusion_attributions(positioned, trained).select(
+        "model_name", F.lit("row").alias("scope"), "customer_id", "month_key", "feature", "attribution"
+    )
+    rows = rules.hazard_attributions(rules.risk_features(positioned)).select(
         F.lit("churn_hazard").alias("model_name"), F.lit("row").alias("scope"), "customer_id", "month_key",
         "feature", "attribution",
     )
-    return glob.select(*cols).unionByName(rows.select(*cols))
+    return glob.select(*cols).unionByName(occluded.select(*cols)).unionByName(rows.select(*cols))
 
 
 # Streams

@@ -117,3 +117,29 @@ def test_churn_models_meet_holdout_requirement(spark, data_root):
     for r in report.values():
         assert r["train_rows"] > 0 and r["test_rows"] > 0
         assert r["test_auc"] >= 0.58
+
+
+def test_occlusion_attributions_are_score_differences(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from churnwise.operators import models
+
+    positioned = spine.positioned_spine(load_silver(spark, f"{data_root}/sf0.001"))
+    trained = models.train_models(positioned.select(*spine.SPINE_COLUMNS))
+    att = models.occlusion_attributions(positioned, trained, top=3)
+    assert att.count() == positioned.count() * 3 * len(trained.models)
+    train, _ = models.split_by_time(positioned.where("churned_next_month is not null"))
+    baselines = models.feature_baselines(train)
+    # Customer-months with a single row, so the attribution row maps to one spine row.
+    single = positioned.groupBy("customer_id", "month_key").count().where("count = 1").drop("count")
+    for f in [r["feature"] for r in att.select("feature").distinct().collect()]:
+        value = (
+            F.coalesce(F.col(f).cast("double"), F.lit(models.MISSING))
+            if f in models.NUMERIC
+            else F.coalesce(F.col(f), F.lit("<null>"))
+        )
+        at_base = positioned.where(value == F.lit(baselines[f])).select("customer_id", "month_key").join(
+            single, ["customer_id", "month_key"], "left_semi"
+        )
+        rows = att.where(F.col("feature") == f).join(at_base, ["customer_id", "month_key"], "left_semi").collect()
+        assert all(r["attribution"] == 0.0 for r in rows), f
