@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.operators import dimensions, facts, kpis, quality, spine, staging
-from churnwise.sources.feeds import read_feeds
+from churnwise.sources.feeds import FeedError, read_feeds
 from churnwise.sources.schemas import FEEDS
-from churnwise.sources.store import TableStore
+from churnwise.sources.store import PublishError, TableStore
 
 SILVER_MODELS = {f"stg_{t}": t for t in FEEDS}
 
@@ -289,7 +289,11 @@ def land_bronze(spark: SparkSession, feed_dir: str, out_root: str, fmt: str = "p
     """
     raw = read_feeds(spark, feed_dir, fmt)
     store = TableStore(spark, out_root)
-    version = store.publish(raw)
+    try:
+        version = store.publish(raw)
+    except PublishError as exc:
+        # A value that does not parse surfaces while its feed is written.
+        raise FeedError(exc.table, str(exc.__cause__)) from exc
     return store.row_counts(list(FEEDS), version)
 
 

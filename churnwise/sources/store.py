@@ -17,6 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+class PublishError(RuntimeError):
+    """Writing one table of a publish failed; nothing of that publish was committed."""
+
+    def __init__(self, table: str, cause: Exception):
+        super().__init__(f"table {table!r} could not be written: {cause}")
+        self.table = table
+
+
 # Hash buckets within one partition value when laying out a partitioned table.
 PARTITION_BUCKETS = 1024
 
@@ -46,7 +54,10 @@ class TableStore:
             writer = df.write.mode("errorifexists")
             if cols:
                 writer = writer.partitionBy(*cols)
-            writer.parquet(self._table_path(version, name))
+            try:
+                writer.parquet(self._table_path(version, name))
+            except Exception as exc:
+                raise PublishError(name, exc) from exc
         record = self.spark.createDataFrame(
             [(version, sorted(tables))], "version string, tables array<string>"
         )

@@ -15,7 +15,7 @@ from churnwise import jobs
 from churnwise.functions.metrics import binary_metrics
 from churnwise.operators import analysis, approx, rules, spine
 from churnwise.plans import warehouse
-from churnwise.sources.export import export_feeds
+from churnwise.sources.export import export_feeds, write_feed
 from churnwise.sources.feeds import FeedError, read_feed
 from churnwise.sources.schemas import FEEDS
 from churnwise.sources.store import TableStore
@@ -174,3 +174,25 @@ def test_warehouse_build_skips_downstream_of_failed_checks(spark, sf001):
         assert (n is None) == (st == "skipped")
     full, _ = warehouse.warehouse_build(spark, sf001, tempfile.mkdtemp(prefix="build-test-"), skip_on_failure=False)
     assert {r["status"] for r in full.collect()} == {"built"}
+
+
+def test_csv_landing_fails_by_name_and_keeps_earlier_bronze(spark, odd_dir):
+    raw = load_raw(spark, odd_dir)
+    feeds_dir = tempfile.mkdtemp(prefix="csv-feeds-")
+    export_feeds(spark, raw, feeds_dir)
+    root = tempfile.mkdtemp(prefix="csv-bronze-")
+    counts = {r["table_name"]: r["row_count"] for r in warehouse.land_bronze(spark, feeds_dir, root, fmt="csv").collect()}
+    assert counts == {t: raw[t].count() for t in FEEDS}
+    store = TableStore(spark, root)
+    v1 = store.current_version()
+    # A made-up broken billing feed: an amount that is not a number.
+    broken = tempfile.mkdtemp(prefix="csv-broken-")
+    for t in FEEDS:
+        if t != "billing":
+            write_feed(raw[t], broken, t)
+    bad = raw["billing"].limit(5).withColumn("total_amount_php", F.lit("not-a-number"))
+    bad.write.option("header", True).csv(f"{broken}/raw_billing.csv")
+    with pytest.raises(FeedError) as err:
+        warehouse.land_bronze(spark, broken, root, fmt="csv")
+    assert "billing" in str(err.value)
+    assert store.current_version() == v1
