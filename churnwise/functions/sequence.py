@@ -49,11 +49,14 @@ def with_position(
     buckets: int = 1024,
     first_of: Iterable[str] = (),
     count_before: dict[str, Column] | None = None,
+    split_copies: bool = False,
 ) -> DataFrame:
     """Add ``_pos``: the 0-based position of each row within ``key``, ordered by ``order_key``.
 
     Rows with equal ``order_key`` are ordered by ``tiebreak``; rows equal in
-    all tiebreak columns must be interchangeable (exact copies). For each
+    all tiebreak columns must be interchangeable (exact copies); with
+    ``split_copies`` such copies are also spread over salt buckets, so even a
+    huge group of copies is numbered by many tasks. For each
     column in ``first_of`` a column ``_first_<name>`` holds that column's value
     at position 0 of the row's group. For each ``name: condition`` in
     ``count_before`` a column ``name`` counts the earlier rows of the group
@@ -61,6 +64,13 @@ def with_position(
     """
     first_of = list(first_of)
     count_before = dict(count_before or {})
+    if split_copies:
+        # Exact copies share every tiebreak value and would share a salt bucket.
+        # A row id taken from the input's own order tells them apart; the input
+        # must come straight from files or a checkpoint so that a recomputed task
+        # sees the same order (the caller materializes it first).
+        df = df.withColumn("_cid", F.monotonically_increasing_id())
+        tiebreak = [*tiebreak, "_cid"]
     tie = [F.col(c) for c in tiebreak]
     rows = df.withColumn("_o", order_key).withColumn("_s", F.pmod(F.xxhash64(*tie), F.lit(buckets)))
     for name, cond in count_before.items():
@@ -96,7 +106,7 @@ def with_position(
     out = out.withColumn(POS, (F.col("_start") + F.col("_r") - 1).cast("long"))
     for name in count_before:
         out = out.withColumn(name, (F.col(f"_ob_{name}") + F.col(f"_wb_{name}")).cast("long"))
-    drop = ["_o", "_s", "_r", "_start"]
+    drop = ["_o", "_s", "_r", "_start", "_cid"]
     for name in count_before:
         drop += [f"_i_{name}", f"_ob_{name}", f"_wb_{name}"]
     return out.drop(*drop)

@@ -19,6 +19,7 @@ from churnwise.functions.columns import clip, flag, group_key, long_div, month_d
 from churnwise.functions.joins import broadcast_if_small
 from churnwise.functions.sequence import POS, date_order_key, decayed_sums, with_position
 from churnwise.operators.spine import FIRST_GB, GROUP, ensure_positioned
+from churnwise.session import materialize
 
 # Rule weights of the monthly churn hazard.
 BASE_HAZARD = 0.010
@@ -128,11 +129,22 @@ def unpaid_streak(billing: DataFrame) -> DataFrame:
     counting non-unpaid invoices before each row and joining on that count,
     so no subscriber's history is gathered in one task.
     """
-    rows = billing.where(F.col("customer_id").isNotNull()).withColumn(GROUP, group_key("customer_id"))
+    # Only the columns the streak needs, checkpointed so that exact copies can be
+    # told apart by their place in a stable input.
+    rows = materialize(
+        billing.where(F.col("customer_id").isNotNull()).select(
+            "invoice_id", "customer_id", "billing_month", "payment_status"
+        )
+    ).withColumn(GROUP, group_key("customer_id"))
     unpaid = F.coalesce(F.col("payment_status") == "unpaid", F.lit(False))
-    tiebreak = [c for c in billing.columns]
+    tiebreak = ["invoice_id", "payment_status"]
     pos = with_position(
-        rows, GROUP, date_order_key("billing_month"), tiebreak, count_before={"_resets_before": ~unpaid}
+        rows,
+        GROUP,
+        date_order_key("billing_month"),
+        tiebreak,
+        count_before={"_resets_before": ~unpaid},
+        split_copies=True,
     ).withColumn("_unpaid", unpaid)
     resets = pos.where(~F.col("_unpaid")).select(
         GROUP, F.col("_resets_before").alias("_rank"), F.col(POS).alias("_reset_pos")

@@ -216,14 +216,16 @@ def customer_month_base(silver: dict[str, DataFrame], keep_row_ids: bool = False
 def position_rows(rows: DataFrame, tiebreak: list[str] | None = None) -> DataFrame:
     """Number each customer's rows by month (NULL month last) as ``_pos``, keyed by ``_gk``.
 
-    Without ``tiebreak``, rows of one customer and month are ordered by a
-    hash of all their columns, which makes exact copies interchangeable.
+    Without ``tiebreak``, rows of one customer and month are ordered by all
+    their columns, which makes exact copies interchangeable. ``rows`` must
+    come from files or a checkpoint (stable order), as exact copies are told
+    apart by their place in it.
     Adds ``_first_data_used_gb``, the usage of the customer's first row.
     """
     tiebreak = tiebreak or [c for c in rows.columns if not c.startswith("_")]
     keyed = rows.withColumn(GROUP, group_key("customer_id"))
     return with_position(
-        keyed, GROUP, date_order_key("month_key"), tiebreak, first_of=["data_used_gb"]
+        keyed, GROUP, date_order_key("month_key"), tiebreak, first_of=["data_used_gb"], split_copies=True
     )
 
 
@@ -303,7 +305,7 @@ def ensure_positioned(spine: DataFrame) -> DataFrame:
         "tickets_last3",
         "churned_next_month",
     }
-    base = spine.select(*[c for c in spine.columns if c not in derived and not c.startswith("_")])
+    base = materialize(spine.select(*[c for c in spine.columns if c not in derived and not c.startswith("_")]))
     return add_window_features(position_rows(base))
 
 

@@ -114,3 +114,19 @@ def test_block_windows_match_neighbours(spark):
                 j = i - k
                 want = g[j][col] if 0 <= j < len(g) else None
                 assert r[shifted_name(col, k)] == want
+
+
+def test_positions_with_a_large_group_of_copies(spark, tmp_path):
+    # Made-up rows for the test: one row sent 3,000 times, plus a few others of the same key.
+    rows = [("K", "2024-05-01", "same", 1.0, 2)] * 3000 + [("K", "2024-04-01", f"r{i}", 0.0, 1) for i in range(5)]
+    df = spark.createDataFrame(rows, "customer_id string, m string, rid string, x double, t int").withColumn(
+        "month_key", F.to_date("m")
+    )
+    path = str(tmp_path / "copies")
+    df.repartition(7).write.parquet(path)
+    stable = spark.read.parquet(path).withColumn("_gk", group_key("customer_id"))
+    p = with_position(stable, "_gk", date_order_key("month_key"), ["rid"], buckets=64, split_copies=True)
+    got = sorted((r[POS], r["rid"]) for r in p.collect())
+    assert [g[0] for g in got] == list(range(3005))
+    assert {g[1] for g in got[:5]} == {f"r{i}" for i in range(5)}
+    assert all(g[1] == "same" for g in got[5:])
