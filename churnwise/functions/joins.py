@@ -24,3 +24,30 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+# A key holding more than this share of a table's rows is joined by broadcast.
+HOT_SHARE = 0.001
+
+
+def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
+    """Non-NULL values of ``key`` holding more than ``share`` of the rows of ``df``.
+
+    At most ``1 / share`` values qualify, so the result is a bounded set that
+    can be broadcast. The counts aggregate partially on every executor.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    return counts.where(F.col("_n") > share * total).select(key)
+
+
+def broadcast_all_if_small(
+    sides: list[tuple[DataFrame, list[str]]], max_rows: int = BROADCAST_MAX_ROWS
+) -> list[tuple[DataFrame, list[str]]]:
+    """Like :func:`broadcast_if_small` for several tables, with their sizes checked in one job."""
+    counts = None
+    for i, (df, _) in enumerate(sides):
+        c = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+        counts = c if counts is None else counts.unionByName(c)
+    sizes = {r["i"]: r["n"] for r in counts.collect()}
+    return [(F.broadcast(df) if sizes[i] <= max_rows else df, on) for i, (df, on) in enumerate(sides)]

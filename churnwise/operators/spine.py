@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.functions.columns import exact_mean, flag, group_key, month_diff
-from churnwise.functions.joins import broadcast_if_small
+from churnwise.functions.joins import broadcast_all_if_small, broadcast_if_small, hot_keys
 from churnwise.functions.sequence import POS, date_order_key, shifted_name, with_neighbours, with_position
 from churnwise.session import materialize
 
@@ -176,12 +176,31 @@ def customer_month_base(silver: dict[str, DataFrame], keep_row_ids: bool = False
         F.lit(1).alias("_churn_hit"),
     )
     keys = ["customer_id", "month_key"]
+    rights = [
+        (subscribers, ["customer_id"]),
+        (invoices, keys),
+        (tickets, keys),
+        (retention, keys),
+        (churn, keys),
+    ]
+
+    def attach(rows: DataFrame, sides: list[tuple[DataFrame, list[str]]]) -> DataFrame:
+        for right, on in sides:
+            rows = rows.join(right, on, "left")
+        return rows
+
+    # A subscriber with a large share of usage rows (a fleet account) would put all
+    # of them in one join partition. Such subscribers (at most 1 / HOT_SHARE of
+    # them) are joined against broadcast copies of just their own rows; NULL
+    # subscribers match nothing and are not shuffled by key at all.
+    hot = F.broadcast(hot_keys(usage, "customer_id"))
+    hot_sides = broadcast_all_if_small([(r.join(hot, "customer_id", "left_semi"), on) for r, on in rights])
+    no_sides = [(r.where(F.lit(False)), on) for r, on in rights]
+    known = usage.where(F.col("customer_id").isNotNull())
     j = (
-        usage.join(subscribers, "customer_id", "left")
-        .join(invoices, keys, "left")
-        .join(tickets, keys, "left")
-        .join(retention, keys, "left")
-        .join(churn, keys, "left")
+        attach(known.join(hot, "customer_id", "left_anti"), rights)
+        .unionByName(attach(known.join(hot, "customer_id", "left_semi"), hot_sides))
+        .unionByName(attach(usage.where(F.col("customer_id").isNull()), no_sides))
     )
     out = j.select(
         "customer_id",
