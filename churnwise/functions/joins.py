@@ -51,3 +51,21 @@ def broadcast_all_if_small(
         counts = c if counts is None else counts.unionByName(c)
     sizes = {r["i"]: r["n"] for r in counts.collect()}
     return [(F.broadcast(df) if sizes[i] <= max_rows else df, on) for i, (df, on) in enumerate(sides)]
+
+
+def skew_safe_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left.join(right, key, "left")`` for a right side unique per ``key``, safe when ``left`` is skewed.
+
+    Keys holding more than :data:`HOT_SHARE` of the left rows are joined
+    against a broadcast copy of their own right rows (size checked); rows
+    with a NULL key, which match nothing, get NULL right columns without a
+    keyed shuffle; all other rows take the usual shuffle join.
+    """
+    hot = F.broadcast(hot_keys(left, key))
+    ((hot_right, _),) = broadcast_all_if_small([(right.join(hot, key, "left_semi"), [key])])
+    known = left.where(F.col(key).isNotNull())
+    return (
+        known.join(hot, key, "left_anti").join(right, key, "left")
+        .unionByName(known.join(hot, key, "left_semi").join(hot_right, key, "left"))
+        .unionByName(left.where(F.col(key).isNull()).join(right.where(F.lit(False)), key, "left"))
+    )

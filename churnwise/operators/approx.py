@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.functions.joins import skew_safe_left_join
+
 # Quantile summary accuracy: rank error at most n / ACCURACY.
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketch.
@@ -20,7 +22,7 @@ DISTINCT_RSD = 0.01
 def approx_usage_quantiles(usage: DataFrame, customers: DataFrame) -> DataFrame:
     """p50, p90 and p99 of data use per (usage month, current plan), with the exact count of values."""
     c = customers.select("customer_id", "plan_id")
-    rows = usage.select("customer_id", "usage_month", "data_used_gb").join(c, "customer_id", "left")
+    rows = skew_safe_left_join(usage.select("customer_id", "usage_month", "data_used_gb"), c, "customer_id")
     gb = F.col("data_used_gb").cast("double")
     q = F.percentile_approx(gb, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     agg = (

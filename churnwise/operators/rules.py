@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.columns import clip, flag, group_key, long_div, month_diff, month_start
-from churnwise.functions.joins import broadcast_if_small
+from churnwise.functions.joins import broadcast_if_small, skew_safe_left_join
 from churnwise.functions.sequence import POS, date_order_key, decayed_sums, with_position
 from churnwise.operators.spine import FIRST_GB, GROUP, ensure_positioned
 from churnwise.session import materialize
@@ -107,7 +107,7 @@ def rate_usage(usage: DataFrame, customers: DataFrame, plans: DataFrame, per_gb:
     """Overage charge beyond the plan allowance and the resulting invoice total per usage row."""
     p = broadcast_if_small(plans.select("plan_id", "monthly_fee_php", "data_allowance_gb"))
     c = customers.select("customer_id", "plan_id").join(p, "plan_id", "left")
-    j = usage.join(c, "customer_id", "left")
+    j = skew_safe_left_join(usage, c, "customer_id")
     over = F.when(
         F.col("data_used_gb").isNotNull() & F.col("data_allowance_gb").isNotNull() & F.col("monthly_fee_php").isNotNull(),
         rated_overage(F.col("data_used_gb"), F.col("data_allowance_gb"), per_gb),

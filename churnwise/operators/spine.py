@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.functions.columns import exact_mean, flag, group_key, month_diff
-from churnwise.functions.joins import broadcast_all_if_small, broadcast_if_small, hot_keys
+from churnwise.functions.joins import broadcast_all_if_small, broadcast_if_small, hot_keys, skew_safe_left_join
 from churnwise.functions.sequence import POS, date_order_key, shifted_name, with_neighbours, with_position
 from churnwise.session import materialize
 
@@ -125,7 +125,7 @@ def tenure_and_contract(usage: DataFrame, customers: DataFrame) -> DataFrame:
     """Per usage row: calendar months since signup and whether the contract ends within a month."""
     cust = customers.select("customer_id", "signup_date", "contract_end_date")
     u = usage.select("usage_id", "customer_id", F.col("usage_month").alias("month_key"))
-    return u.join(cust, "customer_id", "left").select(
+    return skew_safe_left_join(u, cust, "customer_id").select(
         "usage_id", "customer_id", "month_key", *tenure_columns()
     )
 
