@@ -10,9 +10,9 @@ share one. No similar pair is lost, and no pair is compared without sharing
 some eight shingles.
 
 Documents with equal sets are one class from the start. Of the members of a
-signature, neighbours are compared first. Members that are still in different
-components afterwards are compared by bitmaps, in blocks, and only pairs whose
-bitmaps leave a link possible are ever written out as pairs.
+signature, neighbours are compared first. Sets that share signatures and are
+still in different components afterwards are compared by bitmaps, in blocks,
+and only pairs whose bitmaps leave a link possible are ever written out.
 
 Defined results: NULL and empty texts have no shingles and link with nothing,
 not even with each other; a text shorter than a shingle is one shingle;
@@ -172,6 +172,23 @@ def _signed(docs: DataFrame, n: int, percent: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "signature long, set_id long")
 
 
+def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) whose sizes and bitmaps don't rule out a link."""
+
+    def check(batches):
+        for batch in batches:
+            keep = []
+            for a, b in zip(batch.column("a_set").to_pylist(), batch.column("b_set").to_pylist(), strict=True):
+                a, b = ([{**x, "set_id": i, "component": i}] for i, x in enumerate((a, b)))
+                keep.append(any(True for _ in possible_links(a, b, percent)))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    for side in "ab":
+        own = sketches.select(F.col("set_id").alias(side), F.struct("n_shingles", "sketch").alias(f"{side}_set"))
+        pairs = pairs.join(own, side)
+    return materialize(pairs.mapInArrow(check, "a long, b long"))
+
+
 def _linked(docs: DataFrame, members: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) of set ids whose sets really are similar enough."""
     needed = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
@@ -229,24 +246,29 @@ def similar_documents(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -
     # Near copies share many signatures; signatures with the same members are kept once.
     group = ["first", "all"]
     neighbours = materialize(shared.select(*group, "before", "set_id").distinct())
+    sketches = members.where("set_id is not null").select("set_id", "n_shingles", "sketch").dropDuplicates(["set_id"])
     pairs = neighbours.where("before < set_id").select(F.col("before").alias("a"), F.col("set_id").alias("b")).distinct()
-    links = _linked(docs, members, pairs, n, percent)
+    links = _linked(docs, members, _plausible(pairs, sketches, percent), n, percent)
     found = materialize(components(links))
 
     # Neighbours need not be similar where others are: compare what is still apart.
     placed = neighbours.select(*group, "set_id").distinct().join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
     placed = placed.withColumn("component", F.coalesce("component", "set_id"))
-    apart = (
-        placed.groupBy(*group)
-        .agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("size"))
-        .where("x != y and size > 2")
-        .select(*group, F.ceil(F.col("size") / BLOCK).alias("blocks"))
+    apart = placed.groupBy(*group).agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("size"))
+    unsettled = materialize(placed.join(apart.where("x != y and size > 2").select(*group), group))
+    # Near copies meet in many signatures; sets joined by any of them are compared once, as one cluster.
+    hung = components(unsettled.select(F.col("set_id").alias("a"), F.col("first").alias("b")))
+    clustered = (
+        unsettled.select("set_id", "component")
+        .distinct()
+        .join(hung.select(F.col("node").alias("set_id"), F.col("component").alias("cluster")), "set_id", "left")
+        .withColumn("cluster", F.coalesce("cluster", "set_id"))
     )
-    sketches = members.where("set_id is not null").select("set_id", "n_shingles", "sketch").dropDuplicates(["set_id"])
+    sizes = clustered.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     blocks = materialize(
-        placed.join(apart, group)
+        clustered.join(sizes, "cluster")
         .join(sketches, "set_id")
-        .groupBy(*group, F.pmod(F.xxhash64("set_id"), "blocks").alias("block"))
+        .groupBy("cluster", F.pmod(F.xxhash64("set_id"), "blocks").alias("block"))
         .agg(F.collect_list(F.struct("set_id", "component", "n_shingles", "sketch")).alias("members"))
     )
 
@@ -257,8 +279,8 @@ def similar_documents(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -
                 columns = list(zip(*found, strict=True)) or [[], []]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["a", "b"])
 
-    others = blocks.select(*group, F.col("block").alias("other"), F.col("members").alias("others"))
-    rest = blocks.join(others, group).where("block <= other").select("members", "others").mapInArrow(compare, "a long, b long").distinct()
+    others = blocks.select("cluster", F.col("block").alias("other"), F.col("members").alias("others"))
+    rest = blocks.join(others, "cluster").where("block <= other").select("members", "others").mapInArrow(compare, "a long, b long").distinct()
     more = _linked(docs, members, materialize(rest.join(pairs, ["a", "b"], "left_anti")), n, percent)
     return _with_components(members, components(links.union(more)) if not more.isEmpty() else found)
 
