@@ -449,14 +449,21 @@ def churn_model_explanations(spark: SparkSession, feed_dir: str) -> DataFrame:
 # Streams
 
 
+def stream_path(feed_dir: str, feed: str) -> str:
+    """Where a stream finds ``feed``, be it one file or a folder of part files.
+
+    A stream takes a plain path for a folder only, but a pattern for either;
+    this pattern matches nothing but the feed itself.
+    """
+    return f"{feed_dir}/{feed}.parque[t]"
+
+
 def stream_land_usage(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Land the usage feed files of ``feed_dir`` incrementally, dropping re-sent rows."""
     from churnwise.streaming.usage_landing import land_usage
 
     root = work_dir(spark, "usage-stream")
-    return land_usage(
-        spark, feed_dir, f"{root}/bronze", f"{root}/checkpoints", path_glob="network_usage.parquet"
-    )
+    return land_usage(spark, stream_path(feed_dir, "network_usage"), f"{root}/bronze", f"{root}/checkpoints")
 
 
 def stream_regional_kpis(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -464,5 +471,5 @@ def stream_regional_kpis(spark: SparkSession, feed_dir: str) -> DataFrame:
     from churnwise.streaming.regional_kpis import ACTIVITY_MONTH, run_regional_kpis
 
     s = load_silver(spark, feed_dir)
-    sources = {feed: (feed_dir, f"{feed}.parquet") for feed in ACTIVITY_MONTH}
+    sources = {feed: (stream_path(feed_dir, feed), None) for feed in ACTIVITY_MONTH}
     return run_regional_kpis(spark, sources, s["customers"], s["plans"], work_dir(spark, "kpi-stream"))

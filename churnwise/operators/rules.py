@@ -209,7 +209,7 @@ def _engagement_columns() -> list[Column]:
     base = F.col(FIRST_GB)
     floor = F.greatest(base, F.lit(BASELINE_FLOOR).cast("decimal(10,2)"))
     known = gb.isNotNull() & base.isNotNull()
-    ratio = F.when(known, F.try_divide(gb, floor).cast("double"))
+    ratio = F.when(known, F.try_divide(gb.cast("double"), floor.cast("double")))
     # Compare exactly in decimals: gb / floor < 0.7  <=>  gb * 10 < floor * 7.
     declining = flag(known & (gb * 10 < floor * 7))
     return [ratio.alias("usage_ratio"), declining.alias("declining")]

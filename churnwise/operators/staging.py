@@ -47,7 +47,7 @@ def stg_plans(raw: DataFrame) -> DataFrame:
         F.col("sms_allowance").cast("int"),
         F.col("contract_months").cast("int"),
         F.col("launch_date").cast("date"),
-        F.try_divide(fee, gb).cast("double").alias("php_per_gb"),
+        F.try_divide(fee.cast("double"), gb.cast("double")).alias("php_per_gb"),
     )
 
 

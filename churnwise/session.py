@@ -58,7 +58,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     A cluster names it in ``spark.checkpoint.dir``; that setting is used as
-    it is. Only when it is unset (a local run or a test) is a new folder made.
+    it is. A local session without it gets a new temporary folder; on a cluster
+    that folder would exist on one machine only, so the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
@@ -68,6 +69,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="churnwise-checkpoint-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
