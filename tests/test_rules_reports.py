@@ -126,8 +126,8 @@ def test_occlusion_attributions_are_score_differences(spark, data_root):
 
     positioned = spine.positioned_spine(load_silver(spark, f"{data_root}/sf0.001"))
     trained = models.train_models(positioned.select(*spine.SPINE_COLUMNS))
-    att = models.occlusion_attributions(positioned, trained, top=3)
-    assert att.count() == positioned.count() * 3 * len(trained.models)
+    att = models.occlusion_attributions(positioned, trained)
+    assert att.count() == positioned.count() * len(models.FEATURES) * len(trained.models)
     train, _ = models.split_by_time(positioned.where("churned_next_month is not null"))
     baselines = models.feature_baselines(train)
     # Customer-months with a single row, so the attribution row maps to one spine row.

@@ -66,3 +66,13 @@ def test_streaming_regional_kpis_equal_batch_mart(spark, odd_dir):
     )
     want = kpis.kpi_regional_monthly(spine.customer_month_base(silver))
     assert_same_rows(spark_rows(got), spark_rows(want), "streaming regional KPIs")
+
+
+def test_streams_read_a_feed_as_one_file_and_as_a_folder(spark, odd_dir):
+    from churnwise import jobs
+
+    usage = spark.read.parquet(f"{odd_dir}/network_usage.parquet")
+    folder = tempfile.mkdtemp(prefix="feeds-test-")
+    usage.repartition(3).write.parquet(f"{folder}/network_usage.parquet")
+    counts = [jobs.stream_land_usage(spark, d).count() for d in (odd_dir, folder)]
+    assert counts[0] == counts[1] > 0
