@@ -124,9 +124,9 @@ def test_occlusion_attributions_are_score_differences(spark, data_root):
 
     from churnwise.operators import models
 
-    positioned = spine.positioned_spine(load_silver(spark, f"{data_root}/sf0.001"))
+    positioned = spine.positioned_spine(load_silver(spark, f"{data_root}/sf0.001")).cache()
     trained = models.train_models(positioned.select(*spine.SPINE_COLUMNS))
-    att = models.occlusion_attributions(positioned, trained)
+    att = models.occlusion_attributions(positioned, trained).cache()
     assert att.count() == positioned.count() * len(models.FEATURES) * len(trained.models)
     train, _ = models.split_by_time(positioned.where("churned_next_month is not null"))
     baselines = models.feature_baselines(train)
