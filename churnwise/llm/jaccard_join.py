@@ -10,8 +10,8 @@ share one. No similar pair is lost, and no pair is compared without sharing
 some eight shingles.
 
 Documents with equal sets are one class from the start. Of the members of a
-signature, neighbours are compared first. Sets that share signatures and are
-still in different components afterwards are compared by bitmaps, in blocks,
+signature, neighbours are compared first. Members that are still in different
+components afterwards are compared by bitmaps, in blocks,
 and only pairs whose bitmaps leave a link possible are ever written out.
 
 Defined results: NULL and empty texts have no shingles and link with nothing,
@@ -256,19 +256,12 @@ def similar_documents(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -
     placed = placed.withColumn("component", F.coalesce("component", "set_id"))
     apart = placed.groupBy(*group).agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("size"))
     unsettled = materialize(placed.join(apart.where("x != y and size > 2").select(*group), group))
-    # Near copies meet in many signatures; sets joined by any of them are compared once, as one cluster.
-    hung = components(unsettled.select(F.col("set_id").alias("a"), F.col("first").alias("b")))
-    clustered = (
-        unsettled.select("set_id", "component")
-        .distinct()
-        .join(hung.select(F.col("node").alias("set_id"), F.col("component").alias("cluster")), "set_id", "left")
-        .withColumn("cluster", F.coalesce("cluster", "set_id"))
-    )
-    sizes = clustered.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    # Only members of one signature are compared: clusters that span signatures can hold most of a corpus.
+    sizes = unsettled.groupBy(*group).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     blocks = materialize(
-        clustered.join(sizes, "cluster")
+        unsettled.join(sizes, group)
         .join(sketches, "set_id")
-        .groupBy("cluster", F.pmod(F.xxhash64("set_id"), "blocks").alias("block"))
+        .groupBy(*group, "blocks", F.pmod(F.xxhash64("set_id"), "blocks").cast("int").alias("block"))
         .agg(F.collect_list(F.struct("set_id", "component", "n_shingles", "sketch")).alias("members"))
     )
 
@@ -279,8 +272,11 @@ def similar_documents(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -
                 columns = list(zip(*found, strict=True)) or [[], []]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["a", "b"])
 
-    others = blocks.select("cluster", F.col("block").alias("other"), F.col("members").alias("others"))
-    rest = blocks.join(others, "cluster").where("block <= other").select("members", "others").mapInArrow(compare, "a long, b long").distinct()
+    # Each pair of blocks has its own key, so the blocks of a large signature spread over all tasks.
+    low = blocks.select(*group, F.col("block").alias("low"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("high"), "members")
+    high = blocks.select(*group, F.explode(F.sequence(F.lit(0), "block")).alias("low"), F.col("block").alias("high"), F.col("members").alias("others"))
+    met = low.join(high, [*group, "low", "high"]).select("members", "others")
+    rest = met.mapInArrow(compare, "a long, b long").distinct()
     more = _linked(docs, members, materialize(rest.join(pairs, ["a", "b"], "left_anti")), n, percent)
     return _with_components(members, components(links.union(more)) if not more.isEmpty() else found)
 
