@@ -272,10 +272,11 @@ def similar_documents(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -
                 columns = list(zip(*found, strict=True)) or [[], []]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["a", "b"])
 
-    # Each pair of blocks has its own key, so the blocks of a large signature spread over all tasks.
-    low = blocks.select(*group, F.col("block").alias("low"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("high"), "members")
-    high = blocks.select(*group, F.explode(F.sequence(F.lit(0), "block")).alias("low"), F.col("block").alias("high"), F.col("members").alias("others"))
-    met = low.join(high, [*group, "low", "high"]).select("members", "others")
+    # Most signatures fill one block, which needs no join. Otherwise each pair of blocks has its own key and may run anywhere.
+    single, several = blocks.where("blocks = 1"), blocks.where("blocks > 1")
+    low = several.select(*group, F.col("block").alias("low"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("high"), "members")
+    high = several.select(*group, F.explode(F.sequence(F.lit(0), "block")).alias("low"), F.col("block").alias("high"), F.col("members").alias("others"))
+    met = single.select("members", F.col("members").alias("others")).union(low.join(high, [*group, "low", "high"]).select("members", "others"))
     rest = met.mapInArrow(compare, "a long, b long").distinct()
     more = _linked(docs, members, materialize(rest.join(pairs, ["a", "b"], "left_anti")), n, percent)
     return _with_components(members, components(links.union(more)) if not more.isEmpty() else found)
