@@ -21,11 +21,13 @@ repeated rows are packed like any other; an empty table gives no pieces.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -45,22 +47,50 @@ _LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u
 PIECES = "doc_id long, piece int, start long, length int, ids array<int>, task int, nth long"
 
 
-def vocabulary(path: str | None = None) -> bytes:
-    """The byte-pair ranks in ``path``, by default the 50k byte-level vocabulary in $TOKENIZER_DIR."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        return file.read()
+class Vocabulary(NamedTuple):
+    """Byte-pair ranks, and the added tokens that are matched in a text before any other rule."""
+
+    ranks: bytes
+    added: tuple[tuple[str, int], ...] = ()
+
+
+def vocabulary(path: str | None = None) -> Vocabulary:
+    """The byte-pair ranks in ``path``, by default the 50k byte-level vocabulary in $TOKENIZER_DIR.
+
+    The added tokens come from the tokenizer's JSON file of the same name.
+    """
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(path, "rb") as ranks, open(os.path.splitext(path)[0] + ".json", "rb") as tokenizer:
+        added = json.load(tokenizer)["added_tokens"]
+        if any(t["single_word"] or t["lstrip"] or t["rstrip"] for t in added):
+            raise ValueError(f"{path}: added tokens that depend on the text around them are not supported")
+        return Vocabulary(ranks.read(), tuple((t["content"], t["id"]) for t in added))
 
 
 @lru_cache(maxsize=1)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
-    pairs = map(bytes.split, ranks.splitlines())
-    return tiktoken.Encoding(
-        "ranks", pat_str=SPLIT, mergeable_ranks={base64.b64decode(t): int(n) for t, n in pairs}, special_tokens={}
-    )
+def encoding(vocabulary: Vocabulary) -> tiktoken.Encoding:
+    pairs = map(bytes.split, vocabulary.ranks.splitlines())
+    ranks = {base64.b64decode(t): int(n) for t, n in pairs}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=dict(vocabulary.added))
+
+
+@lru_cache(maxsize=8)
+def _added(tokens: frozenset[str]) -> re.Pattern:
+    return re.compile("(" + "|".join(map(re.escape, sorted(tokens, key=len, reverse=True))) + ")")
 
 
 def encode(codec: tiktoken.Encoding, text: str) -> list[int]:
-    """The token ids of ``text``.
+    """The token ids of ``text``; what stands between two added tokens is encoded like a text of its own."""
+    if not any(token in text for token in codec.special_tokens_set):
+        return _encode_plain(codec, text)
+    ids = []
+    for n, part in enumerate(_added(frozenset(codec.special_tokens_set)).split(text)):
+        ids += [codec.encode_single_token(part)] if n % 2 else _encode_plain(codec, part)
+    return ids
+
+
+def _encode_plain(codec: tiktoken.Encoding, text: str) -> list[int]:
+    """The token ids of a text without added tokens.
 
     White space before a word is one part of the text, up to its last
     character; very long stretches are cut out here because they overflow the
@@ -75,12 +105,12 @@ def encode(codec: tiktoken.Encoding, text: str) -> list[int]:
     return ids + codec.encode_ordinary(text[at:] if at else text)
 
 
-def token_pieces(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY) -> DataFrame:
     """The tokens of every document in pieces of at most ``capacity``.
 
     ``task`` and ``nth`` number the pieces of each length inside their task.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, task, seen = encoding(shared.value), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
