@@ -5,8 +5,9 @@ A page is parsed into a tree, with the end tags that HTML implies (a new
 is rendered: blocks start on a line of their own, paragraphs and headings are
 set off by an empty line, list items carry their marker and indentation, and
 the cells of a table are aligned in columns. Hidden content is left out:
-scripts, styles, the head, elements with ``hidden`` or an inline style that
-hides them, and those that a simple rule of the page's own style sheet hides.
+scripts, styles, the head, and elements that ``hidden``, an inline style or the
+page's own style sheets hide. Of the sheets, rules for one tag, class or id count
+if they hold on every screen, and the strongest one decides, as in a browser.
 
 Defined results: NULL and empty html give an empty text, text without any tag
 comes back with its white space collapsed, and unclosed or stray tags never
@@ -51,11 +52,13 @@ WIDEST_ALIGNED = 40  # wider cells are not padded to, so one long cell can't blo
 
 _MARKUP = re.compile(r"<!--|<[!?]|<(/?)([a-zA-Z][^\s/>]*)")
 _ATTRIBUTES = re.compile(r"(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+>")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+_DECLARED = re.compile(r"(?<![\w-])(display|visibility)\s*:\s*([\w-]+)[^;]*?(!\s*important)?\s*(?:;|$)", re.I)
+_NOT_CSS = re.compile(r"/\*.*?(?:\*/|\Z)|<!--|-->|\"(?:[^\"\\\n]|\\.)*+\"?|'(?:[^'\\\n]|\\.)*+'?", re.S)
+_EVERY_SCREEN = re.compile(r"\s*(?:(?:only\s+)?(?:all|screen)|not\s+(?:print|speech))?\s*", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|type\s*=\s*[\"']?hidden", re.I)
 _STYLE = re.compile(r"style\s*=\s*(\"[^\"]*\"|'[^']*'|\S+)", re.I)
 _NAMES = re.compile(r"(?:^|\s)(class|id)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
+_MEDIA = re.compile(r"(?:^|\s)media\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -64,34 +67,83 @@ class Element:
 
     __slots__ = ("children", "tag", "visible")
 
-    def __init__(self, tag: str, visible: bool = True):
-        self.tag, self.visible, self.children = tag, visible, []
+    def __init__(self, tag: str):
+        self.tag, self.visible, self.children = tag, True, []
 
 
-def _hiding_selectors(sheet: str) -> set[str]:
-    """Selectors of one tag, class or id that ``sheet`` hides."""
-    hiding = (names for names, body in _RULE.findall(sheet) if _HIDING_STYLE.search(body))
-    return {s.strip().lower() for names in hiding for s in names.split(",") if re.fullmatch(r"\s*[.#]?[\w-]+\s*", s)}
+def _on_every_screen(media: str) -> bool:
+    """True if one of the media queries holds whatever the size and kind of screen."""
+    return any(_EVERY_SCREEN.fullmatch(query) for query in media.split(","))
 
 
-def _is_visible(tag: str, attributes: str, hiding: set[str]) -> bool:
-    if tag in UNSEEN or tag in hiding:
-        return False
-    if not attributes:
-        return True
-    if _HIDDEN.search(re.sub(r"\"[^\"]*\"|'[^']*'", lambda m: m[0].replace(" ", "_"), attributes)):
-        return False
-    if (style := _STYLE.search(attributes)) and _HIDING_STYLE.search(style[1]):
-        return False
-    marks = {"class": ".", "id": "#"}
-    names = ((marks[k.lower()], v.strip("\"'").lower().split()) for k, v in _NAMES.findall(attributes)) if hiding else ()
-    return not any(mark + name in hiding for mark, values in names for name in values)
+def _declared(body: str) -> dict[str, tuple[bool, bool]]:
+    """For display and visibility, where ``body`` sets them: whether as important, and whether to hide."""
+    found: dict[str, tuple[bool, bool]] = {}
+    for name, value, important in _DECLARED.findall(body):
+        if important or not found.get(name.lower(), (False,))[0]:
+            found[name.lower()] = (bool(important), value.lower() in ("none", "hidden", "collapse"))
+    return found
+
+
+def _rules(sheet: str) -> Iterator[tuple[str, str]]:
+    """Selectors and declarations of the rules in ``sheet`` that hold on every screen."""
+    parts = re.split(r"([{};])", _NOT_CSS.sub(" ", sheet))
+    blocks: list[tuple[str, bool, list[str]]] = []  # what opened them, whether it holds, and declarations
+    for text, mark in zip(parts[::2], [*parts[1::2], "}"], strict=True):
+        if mark == "{":
+            head, outer = text.strip(), blocks[-1] if blocks else ("@layer", True, [])
+            kind, _, media = head.replace("(", " (", 1).partition(" ")
+            holds = not head.startswith("@") or kind.lower() == "@layer" or (kind.lower() == "@media" and _on_every_screen(media))
+            # A rule inside another one depends on both selectors.
+            blocks.append((head, holds and outer[1] and outer[0].startswith("@"), []))
+        elif blocks:
+            blocks[-1][2].append(text)
+            if mark == "}":
+                head, holds, body = blocks.pop()
+                if holds and not head.startswith("@"):
+                    yield head, ";".join(body)
+
+
+class _Styles:
+    """What the style sheets of a page say about showing a tag, ``.class`` or ``#id``."""
+
+    def __init__(self):
+        self.rules: dict[str, dict[str, tuple[bool, int, int, bool]]] = {}
+        self.count = 0
+
+    def add(self, sheet: str) -> None:
+        for selectors, body in _rules(sheet):
+            if declared := _declared(body):
+                self.count += 1
+                for name in (s.strip().lower() for s in selectors.split(",")):
+                    if re.fullmatch(r"[.#]?[\w-]+", name):
+                        own, strength = self.rules.setdefault(name, {}), {".": 1, "#": 2}.get(name[0], 0)
+                        for key, (important, hides) in declared.items():
+                            own[key] = max(own.get(key, (False,)), (important, strength, self.count, hides))
+
+    def is_visible(self, tag: str, attributes: str) -> bool:
+        if tag in UNSEEN:
+            return False
+        if not attributes and tag not in self.rules:
+            return True
+        names, found = [tag], []
+        if attributes:
+            if _HIDDEN.search(re.sub(r"\"[^\"]*\"|'[^']*'", lambda m: m[0].replace(" ", "_"), attributes)):
+                found.append({"display": (False, -1, 0, True)})  # weaker than any rule of the page
+            if style := _STYLE.search(attributes):
+                found.append({key: (important, 3, 0, hides) for key, (important, hides) in _declared(style[1].strip("\"'")).items()})
+            if self.rules:
+                marks = {"class": ".", "id": "#"}
+                names += [marks[k.lower()] + v for k, values in _NAMES.findall(attributes) for v in values.strip("\"'").lower().split()]
+        found += [self.rules[name] for name in names if name in self.rules]
+        return not any(max(f[key] for f in found if key in f)[-1] for key in {key for f in found for key in f})
 
 
 def parse(page: str) -> Element:
     """The tree of ``page``."""
     root = Element("#root")
-    stack, hiding, at = [root], set(), 0
+    stack, styles, at = [root], _Styles(), 0
+    styled: list[tuple[Element, str]] = []  # judged at the end, because later sheets count too
     counts: dict[str, int] = {}  # open elements by tag, so that most searches of the stack can be skipped
 
     def close(depth: int) -> None:
@@ -124,18 +176,23 @@ def parse(page: str) -> Element:
                 if stack[i].tag in ended:
                     close(i)
                     break
-        element = Element(tag, _is_visible(tag, attributes, hiding))
+        element = Element(tag)
+        styled.append((element, attributes))
         stack[-1].children.append(element)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             content, at = (page[at : end.start()], end.end()) if end else (page[at:], len(page))
-            if tag == "style":
-                hiding |= _hiding_selectors(content)
+            if tag == "style" and not counts.get("template"):
+                media = _MEDIA.search(attributes)
+                if not media or _on_every_screen(media[1].strip("\"'")):
+                    styles.add(content)
             element.children.append(content)
         elif tag not in VOID:
             stack.append(element)
             counts[tag] = counts.get(tag, 0) + 1
     stack[-1].children.append(page[at:])
+    for element, attributes in styled:
+        element.visible = styles.is_visible(element.tag, attributes)
     return root
 
 
