@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head script style template noscript iframe object svg math datalist audio video canvas".split())
-RAW = frozenset("script style noscript iframe textarea title".split())  # their content holds no tags
+UNSEEN = frozenset("head title script style template noscript noframes iframe object svg math datalist audio video canvas".split())
+RAW = frozenset("script style noscript noframes iframe textarea title".split())  # their content holds no tags
+IN_HEAD = frozenset("title meta link base style script noscript noframes template".split())  # anything else ends the head
 BLOCKS = frozenset(
     "address article aside body center dd details dialog div dl dt fieldset figcaption figure footer form header hgroup "
     "legend li main menu nav ol option section select summary tbody tfoot thead tr ul caption textarea".split()
@@ -45,7 +46,6 @@ IMPLIED_END = {
     "tbody": ({"tbody", "thead", "tfoot", "caption"}, {"table"}),
     "thead": ({"tbody", "thead", "tfoot", "caption"}, {"table"}),
     "tfoot": ({"tbody", "thead", "tfoot", "caption"}, {"table"}),
-    "body": ({"head"}, set()),
     **{tag: ({"p"}, {"table", "td", "th", "button"}) for tag in CLOSES_P - {"li", "dt", "dd"}},
 }
 WIDEST_ALIGNED = 40  # wider cells are not padded to, so one long cell can't blow up its whole column
@@ -150,10 +150,15 @@ def parse(page: str) -> Element:
         while len(stack) > depth:
             counts[stack.pop().tag] -= 1
 
+    def add_text(text: str) -> None:
+        if stack[-1].tag == "head" and text.strip(" \t\n\r\f"):
+            close(len(stack) - 1)
+        stack[-1].children.append(text)
+
     last, quoted = page.rfind(">"), True  # no tag ends after the last bracket, so nothing searches beyond it in vain
     while (m := _MARKUP.search(page, at)) is not None and m.start() < last:
         if m.start() > at:
-            stack[-1].children.append(page[at : m.start()])
+            add_text(page[at : m.start()])
         if not m[2]:
             mark = "-->" if m[0] == "<!--" else ">"
             at = page.find(mark, m.end()) + len(mark)
@@ -168,6 +173,8 @@ def parse(page: str) -> Element:
             if counts.get(tag):
                 close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag))
             continue
+        if stack[-1].tag == "head" and tag not in IN_HEAD:
+            close(len(stack) - 1)
         ended, limits = IMPLIED_END.get(tag, ((), ()))
         if any(counts.get(t) for t in ended):
             for i in range(len(stack) - 1, 0, -1):
@@ -190,7 +197,7 @@ def parse(page: str) -> Element:
         elif tag not in VOID:
             stack.append(element)
             counts[tag] = counts.get(tag, 0) + 1
-    stack[-1].children.append(page[at:])
+    add_text(page[at:])
     for element, attributes in styled:
         element.visible = styles.is_visible(element.tag, attributes)
     return root
