@@ -25,15 +25,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head title script style template noscript noframes iframe object svg math datalist audio video canvas".split())
+UNSEEN = frozenset("head title script style template noscript noframes iframe object datalist audio video canvas".split())
+#: Parts of drawings and formulas that are not shown where they stand.
+UNSEEN_IN = {
+    "svg": frozenset("desc defs metadata symbol clippath mask marker pattern".split()),
+    "math": frozenset("annotation annotation-xml".split()),
+}
+HTML_INSIDE = ("foreignobject", "desc", "annotation-xml")  # parts of them that may hold HTML
 RAW = frozenset("script style noscript noframes iframe textarea title".split())  # their content holds no tags
 IN_HEAD = frozenset("title meta link base style script noscript noframes template".split())  # anything else ends the head
 BLOCKS = frozenset(
     "address article aside body center dd details dialog div dl dt fieldset figcaption figure footer form header hgroup "
-    "legend li main menu nav ol option section select summary tbody tfoot thead tr ul caption textarea".split()
+    "legend li main menu nav ol option section select summary tbody tfoot thead tr ul caption textarea text".split()  # text is a label in a drawing
 )
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre table hr".split())  # an empty line before and after
-CLOSES_P = BLOCKS - frozenset("body option select caption textarea tr tbody thead tfoot".split()) | SPACED
+CLOSES_P = BLOCKS - frozenset("body option select caption textarea text tr tbody thead tfoot".split()) | SPACED
 #: Start tag: the open elements that it ends, and the elements beyond which it does not look for them.
 IMPLIED_END = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -46,6 +52,7 @@ IMPLIED_END = {
     "tbody": ({"tbody", "thead", "tfoot", "caption"}, {"table"}),
     "thead": ({"tbody", "thead", "tfoot", "caption"}, {"table"}),
     "tfoot": ({"tbody", "thead", "tfoot", "caption"}, {"table"}),
+    "body": ({"head"}, set()),
     **{tag: ({"p"}, {"table", "td", "th", "button"}) for tag in CLOSES_P - {"li", "dt", "dd"}},
 }
 WIDEST_ALIGNED = 40  # wider cells are not padded to, so one long cell can't blow up its whole column
@@ -58,6 +65,8 @@ _EVERY_SCREEN = re.compile(r"\s*(?:(?:only\s+)?(?:all|screen)|not\s+(?:print|spe
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|/|$)|type\s*=\s*[\"']?hidden", re.I)
 _STYLE = re.compile(r"style\s*=\s*(\"[^\"]*\"|'[^']*'|\S+)", re.I)
 _NAMES = re.compile(r"(?:^|\s)(class|id)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+_DRAWN = re.compile(r"(?:^|\s)(display|visibility)\s*=\s*[\"']?\s*(none|hidden|collapse)", re.I)
+_PLACED = re.compile(r"(?:^|\s)x\s*=", re.I)
 _MEDIA = re.compile(r"(?:^|\s)media\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
@@ -175,6 +184,10 @@ def parse(page: str) -> Element:
             continue
         if stack[-1].tag == "head" and tag not in IN_HEAD:
             close(len(stack) - 1)
+        within = next((t for t in UNSEEN_IN if counts.get(t)), None)
+        if within and tag in CLOSES_P and not any(counts.get(t) for t in HTML_INSIDE):
+            close(next(i for i, e in enumerate(stack) if e.tag == within))  # HTML ends a drawing left open
+            within = None
         ended, limits = IMPLIED_END.get(tag, ((), ()))
         if any(counts.get(t) for t in ended):
             for i in range(len(stack) - 1, 0, -1):
@@ -184,8 +197,15 @@ def parse(page: str) -> Element:
                     close(i)
                     break
         element = Element(tag)
-        styled.append((element, attributes))
+        if within and (tag in UNSEEN_IN[within] or _DRAWN.search(attributes)):
+            element.visible = False
+        else:
+            styled.append((element, attributes))
+        if tag == "tspan" and _PLACED.search(attributes):
+            stack[-1].children.append(" ")  # it starts at a place of its own
         stack[-1].children.append(element)
+        if within and attributes.endswith("/"):
+            continue
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             content, at = (page[at : end.start()], end.end()) if end else (page[at:], len(page))
