@@ -215,7 +215,7 @@ def read_records(index: DataFrame) -> DataFrame:
                 file.seek(offset)
                 head, _, rest = zlib.decompress(file.read(length), 31).partition(b"\r\n\r\n")
                 fields = _fields(head)
-                http, _, payload = rest[:-4].partition(b"\r\n\r\n") if rest.count(b"\r\n\r\n", 0, 4096) else (rest, b"", b"")
+                http, _, payload = rest[:-4].partition(b"\r\n\r\n")
                 stored = fields["warc-type"] == "response"
                 digest = hashlib.sha256(payload).hexdigest() if stored else fields["warc-payload-digest"].removeprefix("sha256:")
                 size = len(payload) if stored else int(_fields(http)["content-length"])
