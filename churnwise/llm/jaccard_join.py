@@ -69,11 +69,13 @@ def _bands(size: int, percent: int) -> list[int]:
 
 
 def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """The PartEnum signatures of a set."""
-    found = []
+    """The PartEnum signatures of a set; none where it can only link with equal sets, which are one class already."""
+    found = [np.zeros(0, np.uint64)]
     values = mix(shingles ^ np.uint64(0xA0761D6478BD642F))
     for most in _bands(len(shingles), percent):
         differ = 2 * most * (100 - percent) // (100 + percent)
+        if not differ:
+            continue
         spare = 0 if differ < 2 else 1 + differ // 128
         groups = differ // 2 + 1 + spare
         # The shingles are sorted, so equal ranges of their values are neighbours in the array.
