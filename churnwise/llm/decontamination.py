@@ -10,7 +10,8 @@ to the score of the item's own text, so 1 means all of its words are there.
 
 Retrieved items are then verified: of the word runs of the question, and of
 the answer where there is one, at least 80 % must occur in that part of the
-document.
+document. One changed word breaks more than a fifth of a short text's runs, so
+there it is enough that 80 % of the words stand in line with those of the document.
 
 Item sets of any size work: the index is built and queried for
 :data:`ITEMS_AT_ONCE` items at a time, which bounds what is sent to executors.
@@ -136,7 +137,21 @@ def _overlap(part: np.ndarray, passage: np.ndarray) -> float:
     """Share of the runs of ``part`` that ``passage`` holds; a missing part is no objection."""
     if not len(part):
         return 1.0
-    return float(np.isin(_runs(part), shingle_hashes(passage, min(RUN, len(part)))).mean())
+    found = float(np.isin(_runs(part), shingle_hashes(passage, min(RUN, len(part)))).mean())
+    is_short = RUN > (1 - OVERLAP) * (len(part) - RUN + 1)
+    return max(found, _aligned(part, passage)) if is_short and found < OVERLAP else found
+
+
+def _aligned(part: np.ndarray, passage: np.ndarray) -> float:
+    """Share of the words of ``part`` that stand in line in ``passage``, where one word may be missing or added."""
+    n = len(part)
+    around = np.concatenate([np.zeros(n, np.uint64), passage, np.zeros(n, np.uint64)])
+    same = np.lib.stride_tricks.sliding_window_view(around, n) == part
+    before = np.concatenate([np.zeros((len(same), 1), np.int64), np.cumsum(same, 1)], 1)
+    after = before[:, -1:] - before
+    # The words up to some place at one shift, and the others at the same or a neighbouring one.
+    most = max((before + after).max(), (before[1:] + after[:-1]).max(), (before[:-1] + after[1:]).max())
+    return float(most / n)
 
 
 def find_items(docs: DataFrame, items: DataFrame, question: str = "text", answer: str | None = None) -> DataFrame:
