@@ -36,11 +36,11 @@ import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from churnwise.llm.text import slices
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 CACHED_SLICES = 500_000
 CACHED_BYTES = 64  # longer slices hardly recur
 
@@ -198,21 +198,24 @@ def read_vocabulary(path: str | None = None) -> bytes:
 TOKENS = [StructField("ids", ArrayType(IntegerType())), StructField("offsets", ArrayType(IntegerType()))]
 
 
+def encode_batches(batches: Iterator[pa.RecordBatch], vocabulary: bytes, text: str = "text") -> Iterator[pa.RecordBatch]:
+    """``batches`` with ``ids`` and ``offsets`` in place of the text, in smaller batches."""
+    own = codec(vocabulary)
+    for whole in batches:
+        names = [name for name in whole.schema.names if name != text]
+        for batch in slices(whole, text, BATCH_BYTES):
+            ids, offsets, bounds = own.encode(batch.column(text))
+            lists = [pa.ListArray.from_arrays(bounds.astype(np.int32), v.astype(np.int32)) for v in (ids, offsets)]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), *lists], names=[*names, "ids", "offsets"])
+
+
 def encode(docs: DataFrame, vocabulary: bytes, text: str = "text") -> DataFrame:
     """``docs`` with ``ids`` and ``offsets`` in place of the text: its tokens and their byte offsets in it."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     kept = [f for f in docs.schema.fields if f.name not in (text, "ids", "offsets")]
-    names = [f.name for f in kept]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(shared.value)
-        for whole in batches:
-            for batch in slices(whole, text, BATCH_BYTES):
-                ids, offsets, bounds = own.encode(batch.column(text))
-                lists = [pa.ListArray.from_arrays(bounds.astype(np.int32), v.astype(np.int32)) for v in (ids, offsets)]
-                yield pa.RecordBatch.from_arrays([*map(batch.column, names), *lists], names=[*names, "ids", "offsets"])
-
-    return docs.select(*[F.col(f"`{n}`") for n in names], F.col(f"`{text}`")).mapInArrow(run, StructType([*kept, *TOKENS]))
+    columns = [F.col(f"`{name}`") for name in [*[f.name for f in kept], text]]
+    schema = StructType([*kept, *[StructField(name, ArrayType(IntegerType())) for name in ("ids", "offsets")]])
+    return docs.select(*columns).mapInArrow(lambda batches: encode_batches(batches, shared.value, text), schema)
 
 
 def _tokens_of(lists: pa.Array) -> list[np.ndarray]:
@@ -220,31 +223,41 @@ def _tokens_of(lists: pa.Array) -> list[np.ndarray]:
     return np.split(lists.flatten().to_numpy(), ends[:-1]) if len(lists) else []
 
 
+def decode_arrays(vocabulary: bytes, ids: pa.Array, offsets: pa.Array) -> list[bytes]:
+    """The bytes of each text, or of any run of its tokens, from ids and offsets."""
+    own = codec(vocabulary)
+    return [own.decode(i, o) for i, o in zip(_tokens_of(ids), _tokens_of(offsets), strict=True)]
+
+
 def decode(vocabulary: bytes, ids: Column, offsets: Column) -> Column:
-    """The bytes of a text, or of any run of its tokens, from ids and offsets."""
+    """:func:`decode_arrays` for columns."""
 
     @F.arrow_udf("binary")
     def run(ids: pa.Array, offsets: pa.Array) -> pa.Array:
-        own = codec(vocabulary)
-        return pa.array([own.decode(i, o) for i, o in zip(_tokens_of(ids), _tokens_of(offsets), strict=True)], pa.binary())
+        return pa.array(decode_arrays(vocabulary, ids, offsets), pa.binary())
 
     return run(ids, offsets)
 
 
-@F.arrow_udf(StringType())
-def ids_sha256(ids: pa.Array) -> pa.Array:
-    """The SHA-256 of ids as little-endian unsigned 32-bit integers."""
-    return pa.array([hashlib.sha256(i.astype("<u4").tobytes()).hexdigest() for i in _tokens_of(ids)], pa.string())
+def checksums(docs: DataFrame, vocabulary: bytes, record_id: str = "doc_id") -> DataFrame:
+    """Per text: its number of tokens and the SHA-256 of its ids, as little-endian unsigned 32-bit integers, and of the bytes they decode to.
+
+    The tokens are decoded in the task that makes them and don't leave it.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in encode_batches(batches, shared.value):
+            ids, offsets = batch.column("ids"), batch.column("offsets")
+            of_ids = [hashlib.sha256(i.astype("<u4").tobytes()).hexdigest() for i in _tokens_of(ids)]
+            of_bytes = [hashlib.sha256(data).hexdigest() for data in decode_arrays(shared.value, ids, offsets)]
+            columns = [batch.column(0), ids.value_lengths().cast(pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_bytes, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    narrow = docs.select(F.col(record_id).cast("long").alias("doc_id"), "text")
+    return narrow.mapInArrow(run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def encoding_round_trip(spark, data_dir: str) -> DataFrame:
     """Every text of ``documents`` encoded and decoded again, with the checksums of its ids and of the decoded bytes."""
-    vocabulary = read_vocabulary()
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    tokens = encode(docs, vocabulary)
-    return tokens.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_sha256("ids").alias("ids_sha256"),
-        F.sha2(decode(vocabulary, F.col("ids"), F.col("offsets")), 256).alias("decoded_sha256"),
-    )
+    return checksums(spark.read.parquet(f"{data_dir}/documents.parquet"), read_vocabulary())

@@ -65,12 +65,13 @@ def test_slices_and_ids_equal_the_pattern_based_library(vocabulary, library):
 def test_tokens_of_a_table_decode_to_its_texts(spark, texts, vocabulary, library):
     tokens = byte_pair.encode(texts, vocabulary)
     assert tokens.columns == ["doc_id", "lang", "ids", "offsets"]
-    rows = tokens.select("doc_id", "ids", byte_pair.ids_sha256("ids"), byte_pair.decode(vocabulary, F.col("ids"), F.col("offsets"))).collect()
+    rows = tokens.select("doc_id", "ids", byte_pair.decode(vocabulary, F.col("ids"), F.col("offsets"))).collect()
+    sums = {r["doc_id"]: tuple(r)[1:] for r in byte_pair.checksums(texts, vocabulary).collect()}
     given = {r["doc_id"]: r["text"] or "" for r in texts.collect()}
     assert len(rows) == 306
-    for doc_id, ids, digest, data in rows:
+    for doc_id, ids, data in rows:
         assert ids == library.encode_ordinary(given[doc_id]) and data.decode() == given[doc_id]
-        assert digest == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
+        assert sums[doc_id] == (len(ids), *[hashlib.sha256(d).hexdigest() for d in (np.array(ids, "<u4").tobytes(), data)])
     assert byte_pair.encode(texts.limit(0), vocabulary).count() == 0
 
 
