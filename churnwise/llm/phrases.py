@@ -1,11 +1,11 @@
 """Phrases whose words occur together more often than apart.
 
 Texts are lower-cased (A-Z) and cut into pieces at punctuation and line ends;
-phrases lie within a piece. Two scans of the corpus find every phrase of up to
-``max_words`` words that occurs often enough:
+phrases lie within a piece. A phrase can only be frequent if all its parts are,
+so a few scans of the corpus find every phrase that occurs often enough:
 
 1. A filter of fixed size counts all word pairs by hash, so a pair that it says
-   is rare is rare. A phrase can only be frequent if all its pairs are.
+   is rare is rare. Another one counts the triples whose pairs passed, and so on.
 2. Each task counts the phrases that are left in a trie over word ids. Below its
    upper levels the trie keeps hash containers; one that grows too large bursts
    into a level of its own. When the trie is full, its largest subtrees are
@@ -86,30 +86,43 @@ class WordIds:
             text = BREAK.join([*texts, b""]).translate(_BYTES).replace(BREAK, b" \xff ")
             yield np.array([language[word] for word in text.split()], np.int64)
 
-    def buckets(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The filter counters of every word, and of every word with the next one."""
-        hashes = np.frombuffer(self.hashes, np.uint64)[ids]
-        shift = np.uint64(64 - FILTER_BITS)
-        return mix(hashes) >> shift, mix(hashes[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:]) >> shift
-
-
-def frequent_filter(texts: DataFrame, min_count: int = MIN_COUNT) -> np.ndarray:
-    """One bit per counter: whether the words and word pairs that share it occur ``min_count`` times in all.
+    def candidates(self, ids: np.ndarray, filters: list[np.ndarray | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For runs of 1, 2, 3... words: the positions where one begins that may be frequent, and their filter counters.
 
-    ``texts`` has ``lang`` and ``text``. Counts stop at ``min_count``, so a task's counters are small.
+        Item ``k - 1`` of ``filters`` is the filter for runs of ``k`` words; without one, a run passes if its parts do.
+        """
+        hashes = np.frombuffer(self.hashes, np.uint64)[ids]
+        runs, at = hashes, np.flatnonzero(ids)
+        for size, bits in enumerate([*filters, None], 1):
+            if size > 1:
+                at = at[:-1][np.diff(at) == 1]  # both parts of one word less passed
+                runs = runs[:-1] * np.uint64(0x9E3779B97F4A7C15) + hashes[size - 1 :]
+            counters = mix(runs[at]) >> np.uint64(64 - FILTER_BITS)
+            if bits is not None:
+                passed = (bits[counters >> np.uint64(3)] << (counters & np.uint64(7)).astype(np.uint8)) & 128 > 0
+                at, counters = at[passed], counters[passed]
+            yield at, counters
+
+
+def frequent_runs(texts: DataFrame, filters: list[np.ndarray | None], min_count: int = MIN_COUNT) -> np.ndarray:
+    """The filter for runs of one word more than ``filters`` cover, and of all shorter ones without a filter.
+
+    It has one bit per counter: whether the runs that share it occur ``min_count`` times in all. ``texts`` has ``lang``
+    and ``text``. Counts stop at ``min_count``, so a task's counters are small.
     """
-    size = np.min_scalar_type(min_count)
+    dtype = np.min_scalar_type(min_count)
     side = 1 << BLOCK_BITS
+    shared = texts.sparkSession.sparkContext.broadcast(filters)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, counters = WordIds(), np.zeros(1 << FILTER_BITS, size)
+        ids, counters = WordIds(), np.zeros(1 << FILTER_BITS, dtype)
         for whole in batches:
             for batch in slices(whole, "text", BATCH_BYTES):
                 for words in ids.of(batch):
-                    single, pairs = ids.buckets(words)
-                    for found in (single[words > 0], pairs[(words[:-1] > 0) & (words[1:] > 0)]):
-                        at, n = np.unique(found, return_counts=True)
-                        counters[at] = np.minimum(counters[at] + n, min_count)
+                    for bits, (_, found) in zip([*shared.value, None], ids.candidates(words, shared.value), strict=True):
+                        if bits is None:
+                            at, n = np.unique(found, return_counts=True)
+                            counters[at] = np.minimum(counters[at] + n, min_count)
                 if len(ids.words) > TASK_WORDS:
                     ids = WordIds()
         for block, part in enumerate(counters.reshape(-1, side)):
@@ -122,7 +135,7 @@ def frequent_filter(texts: DataFrame, min_count: int = MIN_COUNT) -> np.ndarray:
         for batch in batches:
             for block, at, n in zip(*[c.to_pylist() for c in batch.columns], strict=True):
                 total = totals.setdefault(block, np.zeros(side, np.int64))
-                total[np.frombuffer(at, "<u2")] += np.frombuffer(n, size)
+                total[np.frombuffer(at, "<u2")] += np.frombuffer(n, dtype)
         bits = [np.packbits(total >= min_count).tobytes() for total in totals.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int64()), pa.array(bits, pa.binary())], names=["block", "bits"])
 
@@ -211,14 +224,13 @@ def count_phrases(texts: DataFrame, min_count: int = MIN_COUNT, max_words: int =
 
     The empty phrase has the number of all words of the language.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(frequent_filter(texts, min_count))
+    filters: list[np.ndarray | None] = [None]
+    filters = ([frequent_runs(texts, filters, min_count)] * 2)[: max_words - 1]  # one scan and one filter for words and pairs
+    while len(filters) < max_words - 1:
+        filters.append(frequent_runs(texts, filters, min_count))
+    shared = texts.sparkSession.sparkContext.broadcast(filters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
-
-        def frequent(at: np.ndarray) -> np.ndarray:
-            return (bits[at >> np.uint64(3)] >> (np.uint64(7) - (at & np.uint64(7))).astype(np.uint8)) & 1 > 0
-
         def singles() -> pa.RecordBatch:
             """The counts of words and, as the empty phrase, of all words of each language."""
             rows = [(*ids.words[i], n) for i, n in enumerate(counts[: len(ids.words)].tolist()) if n]
@@ -229,19 +241,18 @@ def count_phrases(texts: DataFrame, min_count: int = MIN_COUNT, max_words: int =
         for whole in batches:
             for batch in slices(whole, "text", BATCH_BYTES):
                 for words in ids.of(batch):
-                    single, pairs = ids.buckets(words)
-                    known = words[(words > 0) & frequent(single)]
+                    single, *longer = [at for at, _ in ids.candidates(words, shared.value)]
+                    known = words[single]
                     counts = np.bincount(known, minlength=len(ids.words)) + np.pad(counts, (0, len(ids.words) - len(counts)))
                     if (words > 0).any():
                         lang = ids.words[words.max()][0]
                         totals[lang] = totals.get(lang, 0) + int((words > 0).sum())
-                    linked = (words[:-1] > 0) & (words[1:] > 0) & frequent(pairs)
-                    length = linked.astype(np.int64)  # of the phrase from each word on, less one
-                    for k in range(1, max_words - 1):
-                        length[:-k] += linked[k:] & (length[:-k] == k)
-                    at = np.flatnonzero(linked)
+                    length = np.zeros(len(words), np.int64)  # of the longest phrase from each word on
+                    for size, at in enumerate(longer, 2):
+                        length[at] = size
+                    at = np.flatnonzero(length)
                     data = words.astype(np.int32).tobytes()
-                    for start, end in zip((4 * at).tolist(), (4 * (at + length[at] + 1)).tolist(), strict=True):
+                    for start, end in zip((4 * at).tolist(), (4 * (at + length[at])).tolist(), strict=True):
                         trie.add(data[start:end])
                 full = len(ids.words) > TASK_WORDS
                 if full or trie.entries > TRIE_ENTRIES:
