@@ -15,6 +15,7 @@ from churnwise.operators import analysis, approx, dimensions, facts, kpis, model
 from churnwise.plans import warehouse
 from churnwise.session import work_dir
 from churnwise.sources import export, feeds
+from churnwise.sources.schemas import FEEDS
 from churnwise.tables import load_raw, load_silver
 
 
@@ -61,9 +62,9 @@ def stg_churn_events(spark: SparkSession, feed_dir: str) -> DataFrame:
     return _silver_table(spark, feed_dir, "churn_events")
 
 
-def read_feed_inferred(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """The usage feed read with inferred types (the largest feed)."""
-    return feeds.read_feed_inferred(spark, feed_dir, "network_usage")
+def read_feed_inferred(spark: SparkSession, text_dir: str) -> DataFrame:
+    """The columns of all seven headered text feeds in ``text_dir``, with the types inferred from their values."""
+    return feeds.inferred_columns({table: feeds.read_feed_inferred(spark, text_dir, table) for table in FEEDS})
 
 
 # Dimensions and facts

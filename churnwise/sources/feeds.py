@@ -8,8 +8,11 @@ missing file or a changed column fails the read and names the feed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
+from churnwise.sources.inference import typed
 from churnwise.sources.schemas import FEEDS, feed_schema
 
 
@@ -75,21 +78,33 @@ def read_feed(spark: SparkSession, feed_dir: str, table: str, fmt: str = "parque
     raise ValueError(f"unknown feed format {fmt!r}")
 
 
-def read_feed_inferred(spark: SparkSession, feed_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Read one feed with types inferred from its values instead of declared.
-
-    For CSV this samples the file (``inferSchema``); Parquet carries the
-    writer's types, which are taken as found.
-    """
-    if fmt == "csv":
-        return (
-            spark.read.option("header", True)
-            .option("inferSchema", True)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .csv(csv_path(feed_dir, table))
+def read_feed_inferred(spark: SparkSession, feed_dir: str, table: str) -> DataFrame:
+    """Read one headered text feed with the types that all its values fit, instead of declared ones."""
+    path = csv_path(feed_dir, table)
+    try:
+        texts = (
+            spark.read.option("header", True).option("multiLine", True).option("escape", '"').option("nullValue", "")
+            .option("emptyValue", None).csv(path)
+        )
+    except AnalysisException as exc:
+        raise FeedError(table, f"cannot read {path}: {exc}") from exc
+    return typed(texts)
+
+
+def inferred_columns(feeds: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, column_name, data_type, row_count, value_count) for every column of ``feeds``; NULLs are no values."""
+    out = None
+    for table, df in feeds.items():
+        columns = [
+            F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"), F.count(f"`{f.name}`").alias("value_count"))
+            for f in df.schema.fields
+        ]
+        counted = df.agg(F.count("*").alias("row_count"), F.array(*columns).alias("columns"))
+        part = counted.select(F.lit(table).alias("table_name"), "row_count", F.inline("columns")).select(
+            "table_name", "column_name", "data_type", "row_count", "value_count"
         )
-    return spark.read.parquet(parquet_path(feed_dir, table))
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def read_feeds(spark: SparkSession, feed_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
