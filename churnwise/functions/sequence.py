@@ -41,6 +41,20 @@ def date_order_key(c: str | Column) -> Column:
     return F.coalesce(F.unix_date(c).cast("long"), F.lit(NULL_DATE_ORDER).cast("long"))
 
 
+COPIED_SHARE = 0.01
+
+
+def _copied_often(df: DataFrame, tie: list[Column], share: float = COPIED_SHARE) -> list[int]:
+    """Hashes of the rows of which copies make up more than ``share`` of ``df``: at most ``1 / share``, in order."""
+    hashes = df.select(F.xxhash64(*tie).alias("_tie"))
+    found = hashes.freqItems(["_tie"], share).first()[0]  # a superset, from one pass
+    if not found:
+        return []
+    limit = share * df.count()
+    counts = hashes.where(F.col("_tie").isin(found)).groupBy("_tie").count().where(F.col("count") > limit)
+    return sorted(row["_tie"] for row in counts.collect())
+
+
 def with_position(
     df: DataFrame,
     key: str,
@@ -55,8 +69,8 @@ def with_position(
 
     Rows with equal ``order_key`` are ordered by ``tiebreak``; rows equal in
     all tiebreak columns must be interchangeable (exact copies); with
-    ``split_copies`` such copies are also spread over salt buckets, so even a
-    huge group of copies is numbered by many tasks. For each
+    ``split_copies`` a huge group of copies is spread over salt buckets and
+    numbered by many tasks. For each
     column in ``first_of`` a column ``_first_<name>`` holds that column's value
     at position 0 of the row's group. For each ``name: condition`` in
     ``count_before`` a column ``name`` counts the earlier rows of the group
@@ -64,15 +78,18 @@ def with_position(
     """
     first_of = list(first_of)
     count_before = dict(count_before or {})
-    if split_copies:
-        # Exact copies share every tiebreak value and would share a salt bucket.
-        # A row id taken from the input's own order tells them apart; the input
-        # must come straight from files or a checkpoint so that a recomputed task
-        # sees the same order (the caller materializes it first).
-        df = df.withColumn("_cid", F.monotonically_increasing_id())
-        tiebreak = [*tiebreak, "_cid"]
     tie = [F.col(c) for c in tiebreak]
-    rows = df.withColumn("_o", order_key).withColumn("_s", F.pmod(F.xxhash64(*tie), F.lit(buckets)))
+    salt = F.pmod(F.xxhash64(*tie), F.lit(buckets))
+    rows = df.withColumn("_o", order_key)
+    if split_copies:
+        # Exact copies share every tiebreak value, hence their salt bucket. Only a row with very many copies gets
+        # buckets of its own, among which a row id deals the copies; any order of copies gives the same table.
+        rows = rows.withColumn("_cid", F.monotonically_increasing_id())
+        for i, copied in enumerate(_copied_often(df, tie)):
+            own = F.lit(buckets * (i + 1)) + F.pmod("_cid", F.lit(buckets))
+            salt = F.when(F.xxhash64(*tie) == copied, own).otherwise(salt)
+        tie = [*tie, F.col("_cid")]
+    rows = rows.withColumn("_s", salt)
     for name, cond in count_before.items():
         rows = rows.withColumn(f"_i_{name}", F.when(cond, 1).otherwise(0).cast("long"))
 

@@ -1,10 +1,10 @@
 """The warehouse build: 21 models from the seven feeds, with their 37 data checks.
 
 Models are DataFrame functions over the tables they read. The build runs
-them in dependency order, publishes each layer with :class:`TableStore`,
-and reads published tables back for the next layer, so that a layer is
-computed once (the spine is written once and read by both KPI marts) and the
-lineage of every later step starts at a stored table.
+them in dependency order and reads each stored layer back for the next one, so
+that a layer is computed once (the spine is written once and read by both KPI
+marts) and the lineage of every later step starts at a stored table. Readers
+see a build only as a whole, by its one commit at the end.
 
 With ``skip_on_failure`` a model whose inputs, directly or through other
 models, carry a failed check is skipped, and checks on skipped models are
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from churnwise.operators import dimensions, facts, kpis, quality, spine, staging
 from churnwise.sources.feeds import FeedError, read_feeds
 from churnwise.sources.schemas import FEEDS
-from churnwise.sources.store import PublishError, TableStore
+from churnwise.sources.store import Publication, PublishError, TableStore
 
 SILVER_MODELS = {f"stg_{t}": t for t in FEEDS}
 
@@ -166,6 +167,7 @@ def _checks() -> list[Check]:
 
 
 CHECKS = _checks()
+CHECK_COLUMNS = "model string, check_name string, column_name string, failures bigint, passed boolean"
 
 
 def upstream(model: str) -> set[str]:
@@ -192,7 +194,7 @@ def run_checks(spark: SparkSession, tables: dict[str, DataFrame], checks: list[C
         )
         out = part if out is None else out.unionByName(part)
     if out is None:
-        return spark.createDataFrame([], "model string, check_name string, column_name string, failures bigint, passed boolean")
+        return spark.createDataFrame([], CHECK_COLUMNS)
     return out.withColumn("passed", F.col("failures") == 0)
 
 
@@ -201,14 +203,6 @@ def build_layer(raw_or_built: dict[str, DataFrame], names: list[str]) -> dict[st
     return {n: MODELS[n].build(*[raw_or_built[r] for r in MODELS[n].reads]) for n in names}
 
 
-@dataclass
-class BuildResult:
-    store: TableStore
-    version: str | None
-    status: dict[str, str]
-    checks: DataFrame | None
-
-
 def warehouse_build(
     spark: SparkSession,
     feed_dir: str,
@@ -216,52 +210,56 @@ def warehouse_build(
     skip_on_failure: bool = True,
     fmt: str = "parquet",
 ) -> tuple[DataFrame, DataFrame]:
-    """Build all 21 models layer by layer with their checks; returns (model report, check report).
+    """Land and validate the feeds, build all 21 models layer by layer with their checks; returns (model report, check report).
 
-    Each layer is published and read back before the next, so each model is
-    computed once. The check report is stored with the models.
+    Everything becomes visible in one commit: the landed feeds under their names, the rows that break the feed contract
+    as ``quarantine``, the models that weren't skipped and the check report as ``quality_report``. Each layer is read
+    back before the next is built, so each model is computed once.
     """
     raw = read_feeds(spark, feed_dir, fmt)
-    store = TableStore(spark, out_root)
-    tables: dict[str, DataFrame] = dict(raw)
+    build = TableStore(spark, out_root).next()
+    tables = land(build, raw)
+    build.write("quarantine", contract_breaches(tables))
     built: dict[str, str] = {}
     failed_models: set[str] = set()
-    reports: list[DataFrame] = []
-    written: dict[str, DataFrame] = {}
+    check_rows = []
     for layer in LAYERS:
-        names = [n for n, m in MODELS.items() if m.layer == layer]
         runnable = []
-        for n in names:
+        for n in [n for n, m in MODELS.items() if m.layer == layer]:
             if skip_on_failure and (upstream(n) & (failed_models | {k for k, v in built.items() if v == "skipped"})):
                 built[n] = "skipped"
             else:
                 runnable.append(n)
-        if runnable:
-            lazy = build_layer(tables, runnable)
-            version = store.publish(lazy)
-            for n in runnable:
-                tables[n] = store.read(n, version)
-                written[n] = tables[n]
-                built[n] = "built"
+        for n, df in build_layer(tables, runnable).items():
+            tables[n] = build.write(n, df)
+            built[n] = "built"
         layer_checks = [c for c in CHECKS if c.model in runnable and all(r in tables for r in c.reads)]
-        if layer_checks:
-            rep = run_checks(spark, tables, layer_checks)
-            rows = rep.collect()
-            reports.append(spark.createDataFrame(rows, rep.schema))
-            failed_models |= {r["model"] for r in rows if not r["passed"]}
-    check_report = reports[0]
-    for r in reports[1:]:
-        check_report = check_report.unionByName(r)
-    store.publish({"quality_report": check_report})
-    counts = {}
-    if written:
-        for row in _count_rows(written).collect():
-            counts[row["table_name"]] = row["row_count"]
+        rows = run_checks(spark, tables, layer_checks).collect()
+        check_rows += rows
+        failed_models |= {r["model"] for r in rows if not r["passed"]}
+    check_report = build.write("quality_report", spark.createDataFrame(check_rows, CHECK_COLUMNS))
+    build.commit()
+    written = {n: tables[n] for n in MODELS if built[n] == "built"}
+    counts = {r["table_name"]: r["row_count"] for r in _count_rows(written).collect()} if written else {}
     rows = [(n, built[n], counts.get(n)) for n in MODELS]
     report = spark.createDataFrame(rows, "model string, status string, row_count bigint")
     return report, check_report
 
 
+def land(build: Publication, raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Store the feeds unchanged under their names and read them back; a value that doesn't parse fails by feed name."""
+    try:
+        return {table: build.write(table, df) for table, df in raw.items()}
+    except PublishError as exc:
+        # A value that does not parse surfaces while its feed is written.
+        raise FeedError(exc.table, str(exc.__cause__)) from exc
+
+
+def contract_breaches(raw: dict[str, DataFrame]) -> DataFrame:
+    """One row per feed row and broken rule of the key and text-length contract, over all feeds."""
+    return reduce(DataFrame.unionByName, [quality.validate_feed_contract(table, df) for table, df in raw.items()])
+
+
 def _count_rows(tables: dict[str, DataFrame]) -> DataFrame:
     out = None
     for name, df in tables.items():
@@ -289,12 +287,9 @@ def land_bronze(spark: SparkSession, feed_dir: str, out_root: str, fmt: str = "p
     """
     raw = read_feeds(spark, feed_dir, fmt)
     store = TableStore(spark, out_root)
-    try:
-        version = store.publish(raw)
-    except PublishError as exc:
-        # A value that does not parse surfaces while its feed is written.
-        raise FeedError(exc.table, str(exc.__cause__)) from exc
-    return store.row_counts(list(FEEDS), version)
+    build = store.next()
+    land(build, raw)
+    return store.row_counts(list(FEEDS), build.commit())
 
 
 def build_silver(spark: SparkSession, feed_dir: str, out_root: str, fmt: str = "parquet") -> DataFrame:
@@ -319,28 +314,28 @@ def build_star_schema(spark: SparkSession, feed_dir: str, out_root: str, fmt: st
 
 
 def publish_layers(spark: SparkSession, feed_dir: str, out_root: str, fmt: str = "parquet") -> DataFrame:
-    """Silver as views, the fourteen gold tables stored and registered by name; row counts via SQL."""
-    raw = read_feeds(spark, feed_dir, fmt)
-    tables: dict[str, DataFrame] = dict(raw)
-    silver_names = list(SILVER_MODELS)
-    tables.update(build_layer(tables, silver_names))
-    for n in silver_names:
-        tables[n].createOrReplaceTempView(n)
+    """Silver as views, the fourteen gold tables stored in one commit and registered by name; row counts via SQL.
+
+    Another session reads the gold tables by name after ``TableStore(spark, out_root).register()``.
+    """
+    tables: dict[str, DataFrame] = dict(read_feeds(spark, feed_dir, fmt))
+    silver = build_layer(tables, list(SILVER_MODELS))
+    for name, df in silver.items():
+        df.createOrReplaceTempView(name)
+    tables |= silver
     store = TableStore(spark, out_root)
-    gold_names: list[str] = []
-    for layer in ["star", "spine", "marts"]:
-        names = [n for n, m in MODELS.items() if m.layer == layer]
-        version = store.publish(build_layer(tables, names))
-        for n in names:
-            tables[n] = store.read(n, version)
-            tables[n].createOrReplaceTempView(n)
-        gold_names += names
-    out = None
-    for n in silver_names + gold_names:
-        layer = "silver" if n in silver_names else "gold"
-        c = spark.sql(f"SELECT '{n}' AS name, '{layer}' AS layer, count(*) AS row_count FROM {n}")
-        out = c if out is None else out.unionByName(c)
-    return out
+    build = store.next()
+    for layer in LAYERS[1:]:
+        for name, df in build_layer(tables, [n for n, m in MODELS.items() if m.layer == layer]).items():
+            tables[name] = build.write(name, df)
+    build.commit()
+    gold = store.register()
+    counts = [
+        spark.sql(f"SELECT '{name}' AS name, '{layer}' AS layer, count(*) AS row_count FROM {name}")
+        for layer, names in (("silver", silver), ("gold", gold))
+        for name in names
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def quarantine_feeds(spark: SparkSession, feed_dir: str, out_root: str, fmt: str = "parquet") -> DataFrame:
@@ -350,10 +345,7 @@ def quarantine_feeds(spark: SparkSession, feed_dir: str, out_root: str, fmt: str
     broken rule. The clean feeds are stored as ``clean_<feed>``.
     """
     raw = read_feeds(spark, feed_dir, fmt)
-    quarantine = None
-    for table, df in raw.items():
-        part = quality.validate_feed_contract(table, df)
-        quarantine = part if quarantine is None else quarantine.unionByName(part)
+    quarantine = contract_breaches(raw)
     clean = {f"clean_{t}": quality.clean_feed_rows(t, df) for t, df in raw.items()}
     store = TableStore(spark, out_root)
     version = store.publish({"quarantine": quarantine, **clean})
