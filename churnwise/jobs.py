@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from churnwise.operators import analysis, approx, dimensions, facts, kpis, models, quality, rules, spine, staging
 from churnwise.plans import warehouse
+from churnwise.plans.deliveries import load_deliveries
 from churnwise.session import work_dir
 from churnwise.sources import export, feeds
 from churnwise.sources.schemas import FEEDS
@@ -263,6 +264,11 @@ def publish_layers(spark: SparkSession, feed_dir: str) -> DataFrame:
     return warehouse.publish_layers(spark, feed_dir, work_dir(spark, "layers"))
 
 
+def monthly_delivery_load(spark: SparkSession, deliveries: list[str]) -> DataFrame:
+    """Load successive text deliveries into a new stored warehouse; one report row per delivery and feed."""
+    return load_deliveries(warehouse.TableStore(spark, work_dir(spark, "delivered")), deliveries)
+
+
 def export_feed_csv(spark: SparkSession, feed_dir: str) -> DataFrame:
     return export.export_feeds(spark, load_raw(spark, feed_dir), work_dir(spark, "csv"))
 

@@ -7,6 +7,8 @@ missing file or a changed column fails the read and names the feed.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -78,8 +80,11 @@ def read_feed(spark: SparkSession, feed_dir: str, table: str, fmt: str = "parque
     raise ValueError(f"unknown feed format {fmt!r}")
 
 
-def read_feed_inferred(spark: SparkSession, feed_dir: str, table: str) -> DataFrame:
-    """Read one headered text feed with the types that all its values fit, instead of declared ones."""
+def read_feed_inferred(spark: SparkSession, feed_dir: str, table: str, keep_text: Collection[str] = ()) -> DataFrame:
+    """Read one headered text feed with the types that all its values fit, instead of declared ones.
+
+    Columns in ``keep_text`` stay text, such as keys that happen to look like numbers.
+    """
     path = csv_path(feed_dir, table)
     try:
         texts = (
@@ -88,7 +93,7 @@ def read_feed_inferred(spark: SparkSession, feed_dir: str, table: str) -> DataFr
         )
     except AnalysisException as exc:
         raise FeedError(table, f"cannot read {path}: {exc}") from exc
-    return typed(texts)
+    return typed(texts, keep_text)
 
 
 def inferred_columns(feeds: dict[str, DataFrame]) -> DataFrame:

@@ -52,6 +52,11 @@ class Publication:
         self.spark, self.root = store.spark, store.root
         self.version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         self.tables = {name: dict(parts) for name, parts in tables.items()}
+        self.writes = 0
+
+    def _new_folder(self, name: str) -> str:
+        self.writes += 1  # a table can be written more than once before the commit
+        return f"versions/{self.version}/{self.writes}-{name}"
 
     def _save(self, name: str, df: DataFrame, folder: str, by: list[str] | None = None) -> None:
         writer = df.write.mode("errorifexists")
@@ -68,7 +73,7 @@ class Publication:
             # split across many tasks.
             bucket = F.pmod(F.xxhash64(*df.columns), F.lit(PARTITION_BUCKETS)).alias("_bucket")
             df = df.repartitionByRange(*partition_by, bucket).sortWithinPartitions(*partition_by)
-        folder = f"versions/{self.version}/{name}"
+        folder = self._new_folder(name)
         self._save(name, df, folder, partition_by)
         self.tables[name] = {WHOLE: folder}
         return self.read(name)
@@ -77,7 +82,7 @@ class Publication:
         """Replace the named month parts of a table with ``df``, or all of them; ``df`` has no rows of other months."""
         old = self.tables.get(name, {})
         kept = {} if parts is None else {part: folder for part, folder in old.items() if part not in set(parts)}
-        folder = f"versions/{self.version}/{name}"
+        folder = self._new_folder(name)
         if SCHEMA not in kept:
             self._save(name, df.limit(0), f"{folder}/{SCHEMA}")
             kept[SCHEMA] = f"{folder}/{SCHEMA}"
