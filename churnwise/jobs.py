@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.operators import analysis, approx, dimensions, facts, kpis, models, quality, rules, spine, staging
-from churnwise.plans import warehouse
+from churnwise.operators import analysis, approx, dimensions, drift, facts, kpis, models, quality, revenue, rules, spine, staging
+from churnwise.plans import repair, warehouse
 from churnwise.plans.deliveries import load_deliveries
 from churnwise.session import work_dir
 from churnwise.sources import export, feeds
@@ -198,6 +198,22 @@ def support_resolution_monthly(spark: SparkSession, feed_dir: str) -> DataFrame:
     return kpis.support_resolution_monthly(stg_support_tickets(spark, feed_dir))
 
 
+# Revenue
+
+
+def revenue_bridge_monthly(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return revenue.revenue_bridge_monthly(stg_billing(spark, feed_dir))
+
+
+def receivables_aging(spark: SparkSession, feed_dir: str) -> DataFrame:
+    return revenue.receivables_aging(stg_billing(spark, feed_dir))
+
+
+def plan_lifetime_value(spark: SparkSession, feed_dir: str) -> DataFrame:
+    s = load_silver(spark, feed_dir)
+    return revenue.plan_lifetime_value(s["customers"], s["plans"], s["churn_events"])
+
+
 # Data checks
 
 
@@ -269,6 +285,11 @@ def monthly_delivery_load(spark: SparkSession, deliveries: list[str]) -> DataFra
     return load_deliveries(warehouse.TableStore(spark, work_dir(spark, "delivered")), deliveries)
 
 
+def repair_feeds(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Write repaired feeds that the whole warehouse builds on, with the rejected rows beside them; count the outcome."""
+    return repair.repair_feeds(load_raw(spark, feed_dir), work_dir(spark, "repaired"))
+
+
 def export_feed_csv(spark: SparkSession, feed_dir: str) -> DataFrame:
     return export.export_feeds(spark, load_raw(spark, feed_dir), work_dir(spark, "csv"))
 
@@ -423,11 +444,18 @@ def churn_model_evaluation(spark: SparkSession, feed_dir: str) -> DataFrame:
     return store.read("churn_model_evaluation", version)
 
 
+def feature_drift_monthly(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """How far the models' inputs have moved from the training months, stored as a table and read back."""
+    store = warehouse.TableStore(spark, work_dir(spark, "drift"))
+    version = store.publish({"feature_drift_monthly": drift.feature_drift_monthly(customer_month_base(spark, feed_dir))})
+    return store.read("feature_drift_monthly", version)
+
+
 def churn_model_explanations(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Attributions explaining the churn scores.
 
     Global impurity importances of both tree models; per-row occlusion
-    attributions of each tree model's five most important features; and
+    attributions of each tree model's features; and
     per-row additive term attributions of the rule-based hazard.
     """
     s = load_silver(spark, feed_dir)
