@@ -126,9 +126,10 @@ def shard(records: DataFrame, key: Column, record_id: str, size: Column, shards:
 
     # A shard begins inside one range; only those few ranges are numbered to find the first record of each shard.
     edges = np.arange(1, shards) * total / shards
-    last = before["bytes"].to_numpy()
-    near = {int(np.clip(i + d, 0, len(last) - 1)) for i in np.searchsorted(last, edges, side="right") - 1 for d in (-1, 0, 1)}
-    edge_rows = narrow.withColumn("_range", find("_key")).where(F.col("_range").isin(sorted(near | {0})))
+    held = np.flatnonzero(sizes["rows"])  # ranges can be empty, above all in small tables
+    place = np.searchsorted(before["bytes"].to_numpy()[held], edges, side="right") - 1
+    near = {int(held[np.clip(i + d, 0, len(held) - 1)]) for i in place for d in (-1, 0, 1)} | {int(held[0])}
+    edge_rows = narrow.withColumn("_range", find("_key")).where(F.col("_range").isin(sorted(near)))
     first = placed(edge_rows, "_id").groupBy("shard").agg(F.min("_rank").alias("_first"))
     starts = F.broadcast(records.sparkSession.createDataFrame(first.collect(), "shard int, _first long"))
     return (
