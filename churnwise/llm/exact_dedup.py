@@ -82,12 +82,14 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         .groupBy(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_digest"))
         .agg(F.count("*").alias("_rows"))
     )
-    marked = docs.withColumn("_digest", sha256(ascii_lower(F.col(text_col))))
-    match = (marked["_digest"] == kept["_digest"]) & marked[id_col].eqNullSafe(kept["_id"])
+    # The columns travel as one value, so that none of them can clash with the digest.
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    marked = docs.select(F.col(id_col).alias("id"), sha256(ascii_lower(F.col(text_col))).alias("digest"), whole)
+    match = (marked["digest"] == kept["_digest"]) & marked["id"].eqNullSafe(kept["_id"])
     rows = marked.join(kept, match, "left_semi")
     if not kept.where("_rows > 1").isEmpty():  # the table repeats whole rows
-        rows = rows.dropDuplicates([id_col, "_digest"])
-    return rows.drop("_digest")
+        rows = rows.dropDuplicates(["id", "digest"])
+    return rows.select("row.*")
 
 
 def exact_copies(spark, data_dir: str) -> DataFrame:
