@@ -225,6 +225,28 @@ def _linked(docs: DataFrame, members: DataFrame, pairs: DataFrame, n: int, perce
     return materialize(with_sets.select("a", "b", "sa", "sb").mapInArrow(verify, "a long, b long"))
 
 
+def _connected(
+    docs: DataFrame, members: DataFrame, pairs: DataFrame, sketches: DataFrame, n: int, percent: int
+) -> tuple[DataFrame, DataFrame]:
+    """Links among ``pairs`` (a, b) that connect whatever all their links would, and the components they make.
+
+    One pair of each set is compared first. Most near copies are connected by these, and only pairs that are still
+    apart need their sets compared too.
+    """
+    first = materialize(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
+    links = _linked(docs, members, _plausible(first, sketches, percent), n, percent)
+    found = materialize(components(links))
+    rest = pairs.join(first, ["a", "b"], "left_anti")
+    for side in "ab":
+        own = found.select(F.col("node").alias(side), F.col("component").alias(f"{side}_part"))
+        rest = rest.join(own, side, "left")
+    rest = materialize(rest.where("coalesce(a_part, a) != coalesce(b_part, b)").select("a", "b"))
+    if rest.isEmpty():
+        return links, found
+    links = links.union(_linked(docs, members, _plausible(rest, sketches, percent), n, percent))
+    return links, materialize(components(links))
+
+
 def similar_documents(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that a document reaches by links.
 
@@ -250,8 +272,7 @@ def similar_documents(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -
     neighbours = materialize(shared.select(*group, "before", "set_id").distinct())
     sketches = members.where("set_id is not null").select("set_id", "n_shingles", "sketch").dropDuplicates(["set_id"])
     pairs = neighbours.where("before < set_id").select(F.col("before").alias("a"), F.col("set_id").alias("b")).distinct()
-    links = _linked(docs, members, _plausible(pairs, sketches, percent), n, percent)
-    found = materialize(components(links))
+    links, found = _connected(docs, members, pairs, sketches, n, percent)
 
     # Neighbours need not be similar where others are: compare what is still apart.
     placed = neighbours.select(*group, "set_id").distinct().join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
