@@ -18,8 +18,10 @@ text is always read to its end.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -97,12 +99,16 @@ def _matches(text: str, kinds: tuple[bool, bool, bool]) -> list[tuple[str, int,
 def _suspects(text: str, known: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
     """Long strings of letters and digits shortly after a sensitive word, outside the known spans."""
     p, done = _patterns(), 0
+    spans = sorted((a, b) for _, a, b in known)
+    starts, reached = [a for a, _ in spans], list(accumulate((b for _, b in spans), max))
     for word in p["sensitive"].finditer(text):
-        for m in p["candidate"].finditer(text, max(word.end(), done)):
-            if m.start() > word.end() + NEAR:
-                break
-            done, s = m.end(), m[0]
-            if re.search(r"\d", s) and re.search(r"[A-Za-z]", s) and not any(a < m.end() and m.start() < b for _, a, b in known):
+        at, latest = max(word.end(), done), word.end() + NEAR
+        # The search ends where a string that begins in time has reached its least length, however long the text.
+        while found := p["candidate"].search(text, at, latest + SHORTEST):
+            m = p["candidate"].match(text, found.start())
+            at, done, s = m.end(), m.end(), m[0]
+            before = bisect_left(starts, m.end())
+            if re.search(r"\d", s) and re.search(r"[A-Za-z]", s) and not (before and reached[before - 1] > m.start()):
                 yield m.span()
 
 
@@ -119,10 +125,11 @@ def scan(text: str, kinds: tuple[bool, bool, bool] = (True, True, True), suspect
 def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` without its text, and ``findings``: kind, start, end and novelty of each span."""
     kept = [c for c in docs.columns if c != text_col]
+    given = next(name for n in range(len(kept) + 1) if (name := f"_text{n}") not in kept)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pc.fill_null(batch.column("_text"), "")
+            texts = pc.fill_null(batch.column(given), "")
             flags = [pc.match_substring_regex(texts, p) for p in (_MAY_ASSIGN, _MAY_ACCESS, _MAY_HEX, _MAY_NOVEL)]
             rows: list[list[dict]] = [[] for _ in range(len(texts))]
             for i in pc.indices_nonzero(pc.or_(pc.or_(flags[0], flags[1]), pc.or_(flags[2], flags[3]))).to_pylist():
@@ -132,7 +139,7 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
             yield pa.RecordBatch.from_arrays([*columns, pa.array(rows, _ARROW)], names=[*kept, "findings"])
 
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*[F.col(f"`{c}`") for c in kept]).schema]
-    return docs.select(*[F.col(f"`{c}`") for c in kept], F.col(text_col).alias("_text")).mapInArrow(
+    return docs.select(*[F.col(f"`{c}`") for c in kept], F.col(text_col).alias(given)).mapInArrow(
         run, ", ".join([*fields, f"findings {_FINDINGS}"])
     )
 
