@@ -302,6 +302,12 @@ def active_months(spark: SparkSession, feed_dir: str) -> DataFrame:
     return rules.active_months(s["customers"], s["churn_events"])
 
 
+def derive_account_terms(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Contract dates from signup and plan, device tiers from the handset catalog beside the feeds."""
+    s = load_silver(spark, feed_dir)
+    return rules.derive_account_terms(s["customers"], s["plans"], spark.read.parquet(f"{feed_dir}/handsets.parquet"))
+
+
 def rate_usage(spark: SparkSession, feed_dir: str) -> DataFrame:
     s = load_silver(spark, feed_dir)
     return rules.rate_usage(s["network_usage"], s["customers"], s["plans"])

@@ -263,7 +263,7 @@ def risk_features(spine: DataFrame, price_sensitivity: DataFrame | None = None)
     d = d.select("*", *_engagement_columns())
     if price_sensitivity is not None:
         ps = price_sensitivity.select("customer_id", F.col("price_sensitivity").cast("double").alias("_ps"))
-        d = d.join(ps, "customer_id", "left")
+        d = skew_safe_left_join(d, ps, "customer_id")
         ps_col = F.coalesce(F.col("_ps"), F.lit(DEFAULT_PRICE_SENSITIVITY))
     else:
         ps_col = F.lit(DEFAULT_PRICE_SENSITIVITY)
