@@ -30,15 +30,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 HOT_SHARE = 0.001
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> list:
     """Non-NULL values of ``key`` holding more than ``share`` of the rows of ``df``.
 
-    At most ``1 / share`` values qualify, so the result is a bounded set that
-    can be broadcast. The counts aggregate partially on every executor.
+    At most ``1 / share`` values qualify, so they fit in a filter. The counts
+    aggregate partially on every executor.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    return counts.where(F.col("_n") > share * total).select(key)
+    known = df.where(F.col(key).isNotNull()).select(key)
+    counts = known.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return sorted(r[0] for r in counts.where(F.col("_n") > share * known.count()).collect())
 
 
 def broadcast_all_if_small(
@@ -61,11 +61,10 @@ def skew_safe_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFram
     with a NULL key, which match nothing, get NULL right columns without a
     keyed shuffle; all other rows take the usual shuffle join.
     """
-    hot = F.broadcast(hot_keys(left, key))
-    ((hot_right, _),) = broadcast_all_if_small([(right.join(hot, key, "left_semi"), [key])])
-    known = left.where(F.col(key).isNotNull())
+    is_hot = F.col(key).isin(hot_keys(left, key))
+    ((hot_right, _),) = broadcast_all_if_small([(right.where(is_hot), [key])])
     return (
-        known.join(hot, key, "left_anti").join(right, key, "left")
-        .unionByName(known.join(hot, key, "left_semi").join(hot_right, key, "left"))
+        left.where(F.col(key).isNotNull() & ~is_hot).join(right, key, "left")
+        .unionByName(left.where(is_hot).join(hot_right, key, "left"))
         .unionByName(left.where(F.col(key).isNull()).join(right.where(F.lit(False)), key, "left"))
     )

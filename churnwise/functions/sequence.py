@@ -41,6 +41,14 @@ def date_order_key(c: str | Column) -> Column:
     return F.coalesce(F.unix_date(c).cast("long"), F.lit(NULL_DATE_ORDER).cast("long"))
 
 
+SALT_BUCKETS = 1024
+
+
+def salt_bucket(tiebreak: Sequence[str | Column], buckets: int = SALT_BUCKETS) -> Column:
+    """The bucket by which rows with equal order keys are ordered first, before their tiebreak columns."""
+    return F.pmod(F.xxhash64(*tiebreak), F.lit(buckets))
+
+
 COPIED_SHARE = 0.01
 
 
@@ -60,7 +68,7 @@ def with_position(
     key: str,
     order_key: Column,
     tiebreak: Sequence[str],
-    buckets: int = 1024,
+    buckets: int = SALT_BUCKETS,
     first_of: Iterable[str] = (),
     count_before: dict[str, Column] | None = None,
     split_copies: bool = False,
@@ -79,7 +87,7 @@ def with_position(
     first_of = list(first_of)
     count_before = dict(count_before or {})
     tie = [F.col(c) for c in tiebreak]
-    salt = F.pmod(F.xxhash64(*tie), F.lit(buckets))
+    salt = salt_bucket(tie, buckets)
     rows = df.withColumn("_o", order_key)
     if split_copies:
         # Exact copies share every tiebreak value, hence their salt bucket. Only a row with very many copies gets
@@ -295,3 +303,28 @@ def decayed_sums(
             for n, r in rates.items()
         ],
     )
+
+
+def with_decayed_sums(positioned: DataFrame, key: str, specs: dict[str, tuple[str, float]], block: int = 800) -> DataFrame:
+    """``positioned`` with the sums of :func:`decayed_sums` as columns, for keys whose rows one task can hold.
+
+    Rows that are already partitioned by ``key`` are not shuffled. Powers of the
+    rates stay in the range of doubles inside a block; the value at a block's
+    end is carried into the next ones, as far as :func:`decay_horizon`.
+    """
+    rows = positioned.withColumn("_blk", long_div(F.col(POS), F.lit(block)))
+    rows = rows.withColumn("_off", (F.col(POS) - F.col("_blk") * block).cast("double"))
+    inside = Window.partitionBy(key, "_blk").orderBy(POS).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy(key).orderBy("_blk", POS).rowsBetween(Window.unboundedPreceding, -1)
+    xs = {name: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for name, (c, _) in specs.items()}
+    rates = {name: F.lit(rate) for name, (_, rate) in specs.items()}
+    rows = rows.select(
+        "*",
+        *[(F.pow(r, "_off") * F.sum(xs[n] * F.pow(r, -F.col("_off"))).over(inside)).alias(f"_l_{n}") for n, r in rates.items()],
+    )
+    sums = {name: F.col(f"_l_{name}") for name in specs}
+    for _ in range(math.ceil(max(decay_horizon(rate) for _, rate in specs.values()) / block)):
+        ends = {n: F.last(F.when(F.col("_off") == block - 1, x), ignorenulls=True).over(before) for n, x in sums.items()}
+        rows = rows.withColumns({f"_c_{n}": F.coalesce(end, F.lit(0.0)) for n, end in ends.items()})
+        sums = {n: F.col(f"_l_{n}") + F.pow(r, F.col("_off") + 1) * F.col(f"_c_{n}") for n, r in rates.items()}
+    return rows.select(*positioned.columns, *[x.alias(n) for n, x in sums.items()])

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from churnwise.functions.columns import clip, flag, group_key, long_div, month_diff, month_start
 from churnwise.functions.joins import broadcast_if_small, skew_safe_left_join
-from churnwise.functions.sequence import POS, date_order_key, decayed_sums, with_position
-from churnwise.operators.spine import FIRST_GB, GROUP, ensure_positioned
+from churnwise.functions.sequence import POS, date_order_key, decayed_sums, with_decayed_sums, with_position
+from churnwise.operators.spine import FIRST_GB, GROUP, LARGE, ensure_positioned
 from churnwise.session import materialize
 
 # Rule weights of the monthly churn hazard.
@@ -184,19 +184,16 @@ def with_decayed_signals(spine: DataFrame) -> DataFrame:
     ``tickets_recent = 0.5 * previous + tickets_opened`` along each customer's
     rows, starting from 0, NULL inputs as 0.
     """
-    # The decay branch reads only the key, position and two inputs of the
-    # positioned spine, so Spark prunes it to those columns; recomputing that
-    # narrow branch costs less than writing the whole spine once.
+    signals = {
+        "late_recent": ("is_payment_issue", LATE_DECAY),
+        "tickets_recent": ("tickets_opened", TICKET_DECAY),
+    }
     p = ensure_positioned(spine)
-    d = decayed_sums(
-        p,
-        GROUP,
-        {
-            "late_recent": ("is_payment_issue", LATE_DECAY),
-            "tickets_recent": ("tickets_opened", TICKET_DECAY),
-        },
-    )
-    return p.join(d, [GROUP, POS], "left")
+    large = p.where(LARGE)
+    # The decay branch reads only the key, position and two inputs of the
+    # positioned spine, so Spark prunes it to those columns.
+    balanced = large.join(decayed_sums(large, GROUP, signals), [GROUP, POS], "left")
+    return with_decayed_sums(p.where(~F.col(LARGE)), "customer_id", signals).unionByName(balanced)
 
 
 def decayed_signals(spine: DataFrame) -> DataFrame:

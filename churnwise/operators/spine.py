@@ -6,25 +6,26 @@ invoices or events multiply rows) and to monthly ticket and retention
 rollups. Window features run over each customer's rows ordered by month,
 counting rows, not months.
 
-The windows are not evaluated with ``Window.partitionBy(customer)``: a fleet
-account can own a large share of all rows, and that window would put all of
-them in one task. Rows are numbered with
-:func:`churnwise.functions.sequence.with_position`, and the previous and
-next rows are read inside bounded blocks of positions
+Most customers are windowed with ``Window.partitionBy(customer)`` where the last
+join left them. A fleet account can own a large share of all rows, and that
+window would put all of them in one task. The rows of such accounts are
+numbered with :func:`churnwise.functions.sequence.with_position`, and the
+previous and next rows are read inside bounded blocks of positions
 (:func:`churnwise.functions.sequence.with_neighbours`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.columns import exact_mean, flag, group_key, month_diff
 from churnwise.functions.joins import broadcast_all_if_small, broadcast_if_small, hot_keys, skew_safe_left_join
-from churnwise.functions.sequence import POS, date_order_key, shifted_name, with_neighbours, with_position
+from churnwise.functions.sequence import POS, date_order_key, salt_bucket, shifted_name, with_neighbours, with_position
 from churnwise.session import materialize
 
 GROUP = "_gk"
+LARGE = "_large"
 
 BASE_COLUMNS = [
     "customer_id",
@@ -137,13 +138,23 @@ def _subscriber_plan(customers: DataFrame, plans: DataFrame) -> DataFrame:
     return c.join(p, "plan_id", "left")
 
 
-def customer_month_base(silver: dict[str, DataFrame], keep_row_ids: bool = False) -> DataFrame:
+def customer_month_base(silver: dict[str, DataFrame]) -> DataFrame:
     """Unwindowed customer-month rows, one per usage row times matching invoices and churn events.
 
     ``silver`` maps feed names to silver tables. NULL keys never match. Ticket
     and retention counts default to 0; billing columns and ``avg_csat`` stay
-    NULL without a match. With ``keep_row_ids`` the usage, invoice and churn
-    ids are kept as ``_usage_id``, ``_invoice_id`` and ``_churn_id``.
+    NULL without a match.
+    """
+    usual, large = _base_parts(silver)
+    return usual.unionByName(large).drop(*ROW_IDS)
+
+
+def _base_parts(silver: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The base rows of most customers, and those of customers with a large share of all rows or without an id.
+
+    Both keep the usage, invoice and churn ids as ``_usage_id``, ``_invoice_id``
+    and ``_churn_id``. The first part is joined by customer last, so windows
+    over a customer need no further shuffle.
     """
     usage = silver["network_usage"].select(
         F.col("usage_id").alias("_usage_id"),
@@ -177,11 +188,11 @@ def customer_month_base(silver: dict[str, DataFrame], keep_row_ids: bool = False
     )
     keys = ["customer_id", "month_key"]
     rights = [
-        (subscribers, ["customer_id"]),
         (invoices, keys),
         (tickets, keys),
         (retention, keys),
         (churn, keys),
+        (subscribers, ["customer_id"]),
     ]
 
     def attach(rows: DataFrame, sides: list[tuple[DataFrame, list[str]]]) -> DataFrame:
@@ -193,16 +204,12 @@ def customer_month_base(silver: dict[str, DataFrame], keep_row_ids: bool = False
     # of them in one join partition. Such subscribers (at most 1 / HOT_SHARE of
     # them) are joined against broadcast copies of just their own rows; NULL
     # subscribers match nothing and are not shuffled by key at all.
-    hot = F.broadcast(hot_keys(usage, "customer_id"))
-    hot_sides = broadcast_all_if_small([(r.join(hot, "customer_id", "left_semi"), on) for r, on in rights])
+    is_hot = F.col("customer_id").isin(hot_keys(usage, "customer_id"))
+    hot_sides = broadcast_all_if_small([(r.where(is_hot), on) for r, on in rights])
     no_sides = [(r.where(F.lit(False)), on) for r, on in rights]
-    known = usage.where(F.col("customer_id").isNotNull())
-    j = (
-        attach(known.join(hot, "customer_id", "left_anti"), rights)
-        .unionByName(attach(known.join(hot, "customer_id", "left_semi"), hot_sides))
-        .unionByName(attach(usage.where(F.col("customer_id").isNull()), no_sides))
-    )
-    out = j.select(
+    usual = attach(usage.where(F.col("customer_id").isNotNull() & ~is_hot), rights)
+    large = attach(usage.where(is_hot), hot_sides).unionByName(attach(usage.where(F.col("customer_id").isNull()), no_sides))
+    columns = [
         "customer_id",
         "month_key",
         "region",
@@ -227,9 +234,9 @@ def customer_month_base(silver: dict[str, DataFrame], keep_row_ids: bool = False
         flag(F.col("_churn_hit") == 1).alias("churned_this_month"),
         "churn_type",
         "churn_reason",
-        *(ROW_IDS if keep_row_ids else []),
-    )
-    return out
+        *ROW_IDS,
+    ]
+    return usual.select(*columns), large.select(*columns)
 
 
 def position_rows(rows: DataFrame, tiebreak: list[str] | None = None) -> DataFrame:
@@ -266,8 +273,13 @@ def add_window_features(positioned: DataFrame) -> DataFrame:
     window is balanced however many rows one customer has. Adds the five window columns of the spine and, for
     the risk rules, ``_shielded`` (an accepted offer in the two previous rows).
     """
-    cols = [c for c in positioned.columns if c not in (GROUP, POS)]
-    j = with_neighbours(positioned, GROUP, NEIGHBOURS)
+    return _window_features(with_neighbours(positioned, GROUP, NEIGHBOURS))
+
+
+def _window_features(j: DataFrame) -> DataFrame:
+    """The columns of :func:`add_window_features` from rows that hold their neighbours' values."""
+    shifted = {shifted_name(c, k) for c, ks in NEIGHBOURS.items() for k in ks}
+    cols = [c for c in j.columns if c not in (GROUP, POS) and c not in shifted]
     gb_prev = [F.col(shifted_name("data_used_gb", x)) for x in (1, 2, 3)]
     n_prev = sum((c.isNotNull().cast("int") for c in gb_prev), F.lit(0))
     s_prev = sum((F.coalesce(c, F.lit(0)) for c in gb_prev), F.lit(0))
@@ -297,10 +309,39 @@ def add_window_features(positioned: DataFrame) -> DataFrame:
     )
 
 
+def _with_own_windows(rows: DataFrame) -> DataFrame:
+    """Positions and window features of customers whose rows one task can hold, in one window in the same row order."""
+    own = Window.partitionBy("customer_id").orderBy(date_order_key("month_key"), salt_bucket(ROW_IDS), *ROW_IDS)
+    so_far = own.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return _window_features(
+        rows.select(
+            group_key("customer_id").alias(GROUP),
+            (F.row_number().over(own) - 1).cast("long").alias(POS),
+            "*",
+            F.first("data_used_gb").over(so_far).alias(FIRST_GB),
+            *[
+                (F.lag(c, k) if k > 0 else F.lead(c, -k)).over(own).alias(shifted_name(c, k))
+                for c, ks in NEIGHBOURS.items()
+                for k in ks
+            ],
+        )
+    )
+
+
 def positioned_spine(silver: dict[str, DataFrame]) -> DataFrame:
-    """The spine with hidden ordering columns (``_gk``, ``_pos``) used by the risk rules."""
-    base = materialize(customer_month_base(silver, keep_row_ids=True))
-    return add_window_features(position_rows(base, ROW_IDS)).drop(*ROW_IDS)
+    """The spine with hidden ordering columns (``_gk``, ``_pos``) used by the risk rules.
+
+    ``_large`` marks the rows of customers with a large share of all rows and
+    those without a customer; only these take the balanced way through blocks.
+    """
+    usual, large = _base_parts(silver)
+    balanced = add_window_features(position_rows(materialize(large), ROW_IDS))
+    return (
+        _with_own_windows(usual)
+        .withColumn(LARGE, F.lit(False))
+        .unionByName(balanced.withColumn(LARGE, F.lit(True)))
+        .drop(*ROW_IDS)
+    )
 
 
 def fct_customer_month(silver: dict[str, DataFrame]) -> DataFrame:
@@ -325,7 +366,7 @@ def ensure_positioned(spine: DataFrame) -> DataFrame:
         "churned_next_month",
     }
     base = materialize(spine.select(*[c for c in spine.columns if c not in derived and not c.startswith("_")]))
-    return add_window_features(position_rows(base))
+    return add_window_features(position_rows(base)).withColumn(LARGE, F.lit(True))
 
 
 def usage_trend(base: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ order value, exact copies and one group far longer than a decay block.
 
 from __future__ import annotations
 
+import math
 import random
 
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from churnwise.functions.sequence import (
     decayed_sums,
     shifted_name,
     shifted_values,
+    with_decayed_sums,
     with_neighbours,
     with_position,
 )
@@ -130,3 +132,16 @@ def test_positions_with_a_large_group_of_copies(spark, tmp_path):
     assert [g[0] for g in got] == list(range(3005))
     assert {g[1] for g in got[:5]} == {f"r{i}" for i in range(5)}
     assert all(g[1] == "same" for g in got[5:])
+
+
+def test_decayed_sums_within_one_task_match_recursion(spark):
+    rows = [("a", i, float(i % 7 == 0) if i < 900 else None) for i in range(2_500)] + [("b", 0, 2.0), ("b", 1, None)]
+    df = spark.createDataFrame(rows, f"k string, {POS} long, x double")
+    got = with_decayed_sums(df, "k", {"slow": ("x", 0.6), "fast": ("x", 0.5)}).orderBy("k", POS).collect()
+    slow = fast = 0.0
+    for (k, i, x), r in zip(rows, got, strict=True):
+        slow, fast = ((0.0, 0.0) if i == 0 else (0.6 * slow, 0.5 * fast))
+        slow, fast = slow + (x or 0.0), fast + (x or 0.0)
+        assert (r["k"], r[POS]) == (k, i)
+        assert math.isclose(r["slow"], slow, rel_tol=1e-9, abs_tol=1e-300)
+        assert math.isclose(r["fast"], fast, rel_tol=1e-9, abs_tol=1e-300)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnwise.functions.sequence import POS
 from churnwise.operators import rules, spine
@@ -104,3 +105,18 @@ def test_unpaid_streak_matches_loop_where_order_is_fixed(spark, request, which):
     for r in got:
         n_unpaid = sum(x["payment_status"] == "unpaid" for x in by_cust[r["customer_id"]])
         assert 0 <= r["unpaid_streak"] <= n_unpaid
+
+
+def test_most_customers_are_windowed_where_the_last_join_left_them(spark, sf001):
+    usual, _ = spine._base_parts(load_silver(spark, sf001))
+    assert usual.count() > 0
+
+    def shuffles(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+    joined = usual.hint("merge").repartition("customer_id")
+    features = rules.with_decayed_signals(spine._with_own_windows(joined).withColumn(spine.LARGE, F.lit(False)))
+    own = features.where(~F.col(spine.LARGE)).select("customer_id", "late_recent", "churned_next_month")
+    plan = own._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "hashpartitioning(_gk" not in plan
+    assert shuffles(own) == shuffles(joined.select("customer_id"))
