@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.columns import month_diff, month_start
-from churnwise.operators.rules import active_months
+from churnwise.operators.rules import active_spans
 
 MONEY = "decimal(20,2)"
 
@@ -92,14 +92,20 @@ def plan_lifetime_value(customers: DataFrame, plans: DataFrame, churn: DataFrame
     A subscriber is at risk in every active month of the reporting period, so those who joined earlier enter at the
     tenure they had when it began. ``survival`` multiplies the shares that stay; the month of churn is still paid.
     """
-    left = churn.groupBy("customer_id").agg(month_start(F.min("churn_month")).alias("_left"))
+    # Subscribers are as many as the data has and are never broadcast, however well their files compress. They are
+    # counted by plan, signup and active months before the months between are listed.
     on_plan = customers.select("customer_id", "plan_id").join(plans.select("plan_id", "monthly_fee_php"), "plan_id")
-    counts = (
-        active_months(customers, churn)
-        .join(on_plan, "customer_id")
-        .join(left, "customer_id", "left")
-        .groupBy("plan_id", "monthly_fee_php", "tenure_months")
-        .agg(F.count("*").alias("at_risk"), F.count_if(F.col("month_key") == F.col("_left")).alias("churned"))
+    plan = ["plan_id", "monthly_fee_php"]
+    alike = (
+        active_spans(customers, churn)
+        .join(on_plan.hint("merge"), "customer_id")
+        .groupBy(*plan, month_start("signup_date").alias("_signup"), "_first", "_last", "_left")
+        .agg(F.count("*").alias("_n"))
+    )
+    months = alike.select("*", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("month_key"))
+    counts = months.groupBy(*plan, month_diff("_signup", "month_key").cast("int").alias("tenure_months")).agg(
+        F.sum("_n").alias("at_risk"),
+        F.sum(F.when(F.col("month_key") == F.col("_left"), F.col("_n")).otherwise(0)).alias("churned"),
     )
     # A plan has one row per month of tenure from here on.
     order = Window.partitionBy("plan_id").orderBy("tenure_months")

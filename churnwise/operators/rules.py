@@ -53,27 +53,34 @@ def active_months(
     churn month. Empty spans produce no rows; tenure counts calendar month
     boundaries since signup.
     """
+    months = active_spans(customers, churn, start, end).select(
+        "customer_id",
+        "signup_date",
+        F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("month_key"),
+    )
+    return months.select(
+        "customer_id", "month_key", month_diff("signup_date", "month_key").cast("int").alias("tenure_months")
+    )
+
+
+def active_spans(
+    customers: DataFrame, churn: DataFrame, start: str = "2024-01-01", end: str = "2025-12-01"
+) -> DataFrame:
+    """First and last active month, ``_first`` and ``_last``, and churn month ``_left`` of each subscriber active in the period."""
     first_churn = (
         churn.where(F.col("churn_month").isNotNull() & F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(F.min("churn_month").alias("_churn_month"))
     )
     s, e = F.to_date(F.lit(start)), F.to_date(F.lit(end))
-    c = customers.where(F.col("signup_date").isNotNull()).join(first_churn, "customer_id", "left")
-    c = c.select(
+    c = customers.where(F.col("signup_date").isNotNull()).join(first_churn.hint("merge"), "customer_id", "left")
+    return c.select(
         "customer_id",
         "signup_date",
+        month_start("_churn_month").alias("_left"),
         F.greatest(month_start("signup_date"), s).alias("_first"),
         F.coalesce(F.least(e, month_start("_churn_month")), e).alias("_last"),
     ).where(F.col("_last") >= F.col("_first"))
-    months = c.select(
-        "customer_id",
-        "signup_date",
-        F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("month_key"),
-    )
-    return months.select(
-        "customer_id", "month_key", month_diff("signup_date", "month_key").cast("int").alias("tenure_months")
-    )
 
 
 def derive_account_terms(customers: DataFrame, plans: DataFrame, tiers: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import pytest
 
+from churnwise import jobs
 from churnwise.operators import drift, revenue
 from churnwise.operators.rules import active_months
 
@@ -100,6 +101,11 @@ def test_lifetime_value_equals_a_loop_over_tenures(spark):
     assert sorted(map(tuple, revenue.plan_lifetime_value(customers, plans, churn).collect())) == sorted(want, key=lambda r: r[:2])
 
 
+def test_lifetime_value_broadcasts_no_subscribers(spark, sf001):
+    plan = jobs.plan_lifetime_value(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 1  # with the plan catalog
+
+
 def test_drift_equals_the_largest_gap_between_shares(spark):
     rng = random.Random(6)
     rows = []
