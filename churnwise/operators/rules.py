@@ -314,7 +314,8 @@ def retention_targets(scored: DataFrame, threshold: float = 0.07, share: float =
     so a fleet account's large customer-months cannot push the count far
     from the share.
     """
-    eligible = scored.where(F.col("hazard") > threshold).withColumn(
+    # The choice reads them several times, so the hazards are computed once.
+    eligible = materialize(scored.where(F.col("hazard") > threshold).select("customer_id", "month_key", "hazard")).withColumn(
         "_key", F.concat_ws("|", group_key("customer_id"), group_key("month_key"))
     )
     groups = eligible.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).withColumn(

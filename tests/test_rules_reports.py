@@ -143,3 +143,17 @@ def test_occlusion_attributions_are_score_differences(spark, data_root):
         )
         rows = att.where(F.col("feature") == f).join(at_base, ["customer_id", "month_key"], "left_semi").collect()
         assert all(r["attribution"] == 0.0 for r in rows), f
+
+
+def test_retention_targets_compute_each_hazard_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(500).selectExpr("cast(id as string) customer_id", "date'2025-01-01' month_key", "id / 1000 hazard")
+    scored = rows.mapInArrow(counted, rows.schema)
+    assert rules.retention_targets(scored).count() == round(0.4 * rows.where("hazard > 0.07").count())
+    assert seen.value == 500
