@@ -126,7 +126,10 @@ def test_occlusion_attributions_are_score_differences(spark, data_root):
 
     positioned = spine.positioned_spine(load_silver(spark, f"{data_root}/sf0.001")).cache()
     trained = models.train_models(positioned.select(*spine.SPINE_COLUMNS))
-    att = models.occlusion_attributions(positioned, trained).cache()
+    att = models.occlusion_attributions(positioned, trained)
+    own = att._jdf.queryExecution().executedPlan().toString().split("InMemoryTableScan")[0]
+    assert "Exchange" not in own and "Generate" in own  # rows are not shuffled to be put together again
+    att = att.cache()
     assert att.count() == positioned.count() * len(models.FEATURES) * len(trained.models)
     train, _ = models.split_by_time(positioned.where("churned_next_month is not null"))
     baselines = models.feature_baselines(train)
