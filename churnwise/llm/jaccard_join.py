@@ -2,12 +2,11 @@
 
 Two documents link when the Jaccard similarity of their shingle sets reaches a
 threshold. For sets of a known size band that bounds by how many shingles
-they can differ. The space of shingles is partitioned into groups of three
-parts, enough groups that in one of them two such sets differ by one shingle
-at most; they then agree on two of its three parts. So each set emits one
-signature for every pair of parts in every group, and linked sets are sure to
-share one. No similar pair is lost, and no pair is compared without sharing
-some eight shingles.
+they can differ. The space of shingles is partitioned into more parts than
+that, so two such sets agree on whole parts. Each set emits one signature for
+every part but its emptiest ones, and linked sets are sure to share one. No
+similar pair is lost, and no pair is compared without sharing a part, which
+holds some four shingles.
 
 Documents with equal sets are one class from the start. Of the members of a
 signature, neighbours are compared first. Members that are still in different
@@ -37,8 +36,9 @@ from churnwise.session import materialize
 
 WORDS = 5
 PERCENT = 80
-PARTS = 3  # in a group, of which linked sets agree on all but one
+SIGNATURE_BITS = 40  # equal ones are candidates only, so a chance match costs a comparison and no link
 BLOCK = 256  # members of a signature that are compared with as many others at once
+FEW = 16  # members of a signature that are paired by id; many signatures then share a pair, which is compared once
 BROADCAST_IDS = 1_000_000  # 8 MB; more ids are joined by a shuffle
 
 
@@ -76,21 +76,17 @@ def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
         differ = 2 * most * (100 - percent) // (100 + percent)
         if not differ:
             continue
-        spare = 0 if differ < 2 else 1 + differ // 128
-        groups = differ // 2 + 1 + spare
+        spare = 1 + differ // 8
+        groups = differ + 1 + spare
         # The shingles are sorted, so equal ranges of their values are neighbours in the array.
-        part = ((shingles >> np.uint64(32)) * np.uint64(groups * PARTS)) >> np.uint64(32)
-        sums = np.zeros(groups * PARTS, np.uint64)
+        part = (((shingles >> np.uint64(32)) * np.uint64(groups)) >> np.uint64(32)).astype(np.int64)
         first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-        sums[part[first].astype(np.int64)] = np.add.reduceat(values, first)
-        sums = sums.reshape(groups, PARTS)
-        pairs = np.stack([sums[:, i] + mix(sums[:, j] + np.uint64(i * PARTS + j)) for i, j in ((0, 1), (0, 2), (1, 2))], 1)
-        empty = np.stack([(sums[:, i] == 0) & (sums[:, j] == 0) for i, j in ((0, 1), (0, 2), (1, 2))], 1)
-        place = np.arange(groups * 3, dtype=np.uint64).reshape(groups, 3) + np.uint64(most << 32)
-        keys = mix(pairs + mix(place))
-        # Linked sets agree in more groups than ``spare``, so one with few empty pairs is found without them.
-        found.append(keys.ravel() if empty.any(1).sum() > spare else keys[~empty])
-    return np.concatenate(found)
+        sums, held = np.zeros(groups, np.uint64), np.bincount(part, minlength=groups)
+        sums[part[first]] = np.add.reduceat(values, first)
+        keys = mix(sums + mix(np.arange(groups, dtype=np.uint64) + np.uint64(most << 32)))
+        # Linked sets agree in more parts than ``spare``. So many of the smallest, which say least, can go, but of one size all or none.
+        found.append(keys[held >= np.sort(held)[spare]])
+    return np.concatenate(found) >> np.uint64(64 - SIGNATURE_BITS)
 
 
 def sketch(shingles: np.ndarray) -> bytes:
@@ -259,9 +255,13 @@ def similar_documents(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -
     apart = placed.groupBy(*group).agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("size"))
     unsettled = materialize(placed.join(apart.where("x != y and size > 2").select(*group), group))
     # Only members of one signature are compared: clusters that span signatures can hold most of a corpus.
-    sizes = unsettled.groupBy(*group).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    sizes = unsettled.groupBy(*group).agg(F.count("*").alias("size"))
+    sized = unsettled.join(sizes, group).withColumn("blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
+    few = sized.where(F.col("size") <= FEW).groupBy(*group).agg(F.collect_list(F.struct("set_id", "component")).alias("members"))
+    few = few.select(F.explode("members").alias("x"), "members").select("x", F.explode("members").alias("y"))
+    few = few.where("x.set_id < y.set_id and x.component != y.component").selectExpr("x.set_id as a", "y.set_id as b").distinct()
     blocks = materialize(
-        unsettled.join(sizes, group)
+        sized.where(F.col("size") > FEW)
         .join(sketches, "set_id")
         .groupBy(*group, "blocks", F.pmod(F.xxhash64("set_id"), "blocks").cast("int").alias("block"))
         .agg(F.collect_list(F.struct("set_id", "component", "n_shingles", "sketch")).alias("members"))
@@ -279,8 +279,9 @@ def similar_documents(docs: DataFrame, n: int = WORDS, percent: int = PERCENT) -
     low = several.select(*group, F.col("block").alias("low"), F.explode(F.sequence("block", F.col("blocks") - 1)).alias("high"), "members")
     high = several.select(*group, F.explode(F.sequence(F.lit(0), "block")).alias("low"), F.col("block").alias("high"), F.col("members").alias("others"))
     met = single.select("members", F.col("members").alias("others")).union(low.join(high, [*group, "low", "high"]).select("members", "others"))
-    rest = met.mapInArrow(compare, "a long, b long").distinct()
-    more = _linked(docs, members, materialize(rest.join(pairs, ["a", "b"], "left_anti")), n, percent)
+    few = _plausible(few.join(pairs, ["a", "b"], "left_anti"), sketches, percent)
+    rest = met.mapInArrow(compare, "a long, b long").join(pairs, ["a", "b"], "left_anti")
+    more = _linked(docs, members, materialize(rest.union(few).distinct()), n, percent)
     return _with_components(members, components(links.union(more)) if not more.isEmpty() else found)
 
 
